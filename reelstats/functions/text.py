@@ -38,7 +38,7 @@ def is_header(trimmed: Column, prefixes=HEADER_PREFIXES) -> Column:
 
 def split_all(trimmed: Column, sep: str = ",") -> Column:
     """Split at every separator, dropping trailing empty fields."""
-    return F.split(F.regexp_replace(trimmed, f"{sep}+$", ""), sep)
+    return F.split(F.rtrim(trimmed, F.lit(sep)), sep)
 
 
 def field(parts: Column, index: int) -> Column:

@@ -29,6 +29,19 @@ MOVIE_COLUMNS = ["movie_id", "title", "genres"]
 USER_COLUMNS = ["user_id", "gender", "age"]
 
 
+def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """The ``cols`` of the rows where ``cond`` holds.
+
+    Written as an explode of a zero-or-one element array rather than a filter:
+    the optimizer pushes a filter below the parsing projections and inlines
+    every parsed field into it, which repeats the trim, split and regex work
+    per reference. A generator is not rewritten that way, so the condition is
+    evaluated once over the already-parsed columns.
+    """
+    packed = F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))
+    return df.select(F.explode(packed).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
 def _first_reason(*cases: tuple[Column, str]) -> Column:
     expr = None
     for cond, reason in cases:
@@ -36,6 +49,14 @@ def _first_reason(*cases: tuple[Column, str]) -> Column:
     return expr
 
 
+def _trimmed_parts(lines: DataFrame, split, keep: list[str]) -> DataFrame:
+    # Two projection steps so the trim and the split run once per line: Spark
+    # does not merge a projection into the next one when that would repeat an
+    # expensive expression, and the parts are read several times below.
+    trimmed = lines.select(*keep, trim_control(F.col("value")).alias("_t"))
+    return trimmed.select(*keep, "_t", split(F.col("_t")).alias("_p"))
+
+
 def classify_rating_lines(lines: DataFrame, min_fields: int = 3) -> DataFrame:
     """Parse every rating line and attach ``reason``, null for a kept line.
 
@@ -43,29 +64,41 @@ def classify_rating_lines(lines: DataFrame, min_fields: int = 3) -> DataFrame:
     non_finite_rating, bad_rating. A line is trimmed, split at every comma,
     trailing empty fields are removed and each field is trimmed.
     """
-    t = trim_control(F.col("value"))
-    parts = split_all(t)
-    rating_text = field(parts, 2)
-    rating = rating_text.try_cast("double")
-    ts_text = field(parts, 3)
+    keep = ["file", "line_no", "value"]
+    parts = _trimmed_parts(lines, split_all, keep)
+    fields = parts.select(
+        *keep, "_t",
+        F.size("_p").alias("_n"),
+        field(F.col("_p"), 0).alias("user_id"),
+        field(F.col("_p"), 1).alias("movie_id"),
+        field(F.col("_p"), 2).alias("_rating"),
+        field(F.col("_p"), 3).alias("_ts"),
+    )
+    typed = fields.select(
+        *keep, "_t", "_n", "user_id", "movie_id", "_rating",
+        F.col("_rating").try_cast("double").alias("rating"),
+        F.when(F.col("_ts").rlike(INTEGER_NUMBER), F.col("_ts").try_cast("bigint")).alias("ts"),
+    )
+    rating_text, rating, t = F.col("_rating"), F.col("rating"), F.col("_t")
+    non_finite = F.isnan(rating) | (F.abs(rating) == float("inf"))
+    # The common case (a plain number) is decided by the fourth test with one
+    # regex; the spelled-out NaN and infinities are only looked for after it.
     reason = _first_reason(
         (t == "", "blank"),
         (is_header(t), "header"),
-        (F.size(parts) < F.lit(max(min_fields, 3)), "too_few_fields"),
-        (rating_text.rlike(NON_FINITE_NUMBER), "non_finite_rating"),
-        (~rating_text.rlike(DECIMAL_NUMBER), "bad_rating"),
-        (F.isnan(rating) | (F.abs(rating) == float("inf")), "non_finite_rating"),
-    )
-    return lines.select(
-        "file",
-        "line_no",
-        "value",
-        field(parts, 0).alias("user_id"),
-        field(parts, 1).alias("movie_id"),
-        rating.alias("rating"),
-        F.when(ts_text.rlike(INTEGER_NUMBER), ts_text.try_cast("bigint")).alias("ts"),
-        reason.alias("reason"),
-    )
+        (F.col("_n") < F.lit(max(min_fields, 3)), "too_few_fields"),
+    ).when(
+        rating_text.rlike(DECIMAL_NUMBER), F.when(non_finite, F.lit("non_finite_rating"))
+    ).when(
+        rating_text.rlike(NON_FINITE_NUMBER), F.lit("non_finite_rating")
+    ).otherwise(F.lit("bad_rating"))
+    return typed.select(*keep, "user_id", "movie_id", "rating", "ts", reason.alias("reason"))
+
+
+def valid_lines(classified: DataFrame) -> DataFrame:
+    """The lines of a classified table with no reason, minus the reason column."""
+    cols = [c for c in classified.columns if c != "reason"]
+    return rows_where(classified, F.col("reason").isNull(), cols)
 
 
 def ingest_ratings(lines: DataFrame, min_fields: int = 3, on_bad: str = "drop") -> DataFrame:
@@ -79,22 +112,21 @@ def ingest_ratings(lines: DataFrame, min_fields: int = 3, on_bad: str = "drop")
     if on_bad not in ("drop", "fail"):
         raise ValueError(f"on_bad must be 'drop' or 'fail', not {on_bad!r}")
     parsed = classify_rating_lines(lines, min_fields)
+    keep = F.col("reason").isNull()
     if on_bad == "fail":
         bad = F.col("reason").isin("non_finite_rating", "bad_rating")
         message = F.concat(
             F.lit("bad rating in "), F.col("file"), F.lit(" line "),
             F.col("line_no").cast("string"), F.lit(": "), F.col("value"),
         )
-        parsed = parsed.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    return parsed.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
+        keep = F.when(bad, F.raise_error(message)).otherwise(keep)
+    return rows_where(parsed, keep, RATING_COLUMNS)
 
 
 def rating_line_rejects(lines: DataFrame, min_fields: int = 3) -> DataFrame:
     """Every rating line the ingest drops, untouched, with its reason."""
-    return (
-        classify_rating_lines(lines, min_fields)
-        .where(F.col("reason").isNotNull())
-        .select("file", "line_no", "value", "reason")
+    return rows_where(
+        classify_rating_lines(lines, min_fields), F.col("reason").isNotNull(), ["file", "line_no", "value", "reason"]
     )
 
 
@@ -107,25 +139,23 @@ def classify_movie_lines(lines: DataFrame, min_fields: int = 2, title_mode: str
     """
     if title_mode not in ("field", "rest"):
         raise ValueError(f"title_mode must be 'field' or 'rest', not {title_mode!r}")
-    t = trim_control(F.col("value"))
-    parts = F.split(t, ",", 3)
-    movie_id = field(parts, 0)
+    keep = ["file", "line_no", "value"]
+    parts = _trimmed_parts(lines, lambda t: F.split(t, ",", 3), keep)
     if title_mode == "field":
-        title = field(parts, 1)
+        title = field(F.col("_p"), 1)
     else:
-        title = field(F.split(t, ",", 2), 1)
+        title = field(F.split(F.col("_t"), ",", 2), 1)
+    fields = parts.select(
+        *keep, "_t", F.size("_p").alias("_n"),
+        field(F.col("_p"), 0).alias("movie_id"), title.alias("title"), field(F.col("_p"), 2).alias("genres"),
+    )
+    t = F.col("_t")
     reason = _first_reason(
         (t == "", "blank"),
         (is_header(t), "header"),
-        ((F.size(parts) < F.lit(min_fields)) | (movie_id == ""), "too_few_fields"),
-    )
-    return lines.select(
-        "file", "line_no", "value",
-        movie_id.alias("movie_id"),
-        title.alias("title"),
-        field(parts, 2).alias("genres"),
-        reason.alias("reason"),
+        ((F.col("_n") < F.lit(min_fields)) | (F.col("movie_id") == ""), "too_few_fields"),
     )
+    return fields.select(*keep, "movie_id", "title", "genres", reason.alias("reason"))
 
 
 def classify_user_lines(lines: DataFrame, min_fields: int = 2) -> DataFrame:
@@ -133,20 +163,22 @@ def classify_user_lines(lines: DataFrame, min_fields: int = 2) -> DataFrame:
 
     A bad age is not a reason: it becomes null and the user stays.
     """
-    t = trim_control(F.col("value"))
-    parts = split_all(t)
-    user_id = field(parts, 0)
-    age_text = field(parts, 2)
+    keep = ["file", "line_no", "value"]
+    parts = _trimmed_parts(lines, split_all, keep)
+    fields = parts.select(
+        *keep, "_t", F.size("_p").alias("_n"),
+        field(F.col("_p"), 0).alias("user_id"), field(F.col("_p"), 1).alias("gender"),
+        field(F.col("_p"), 2).alias("_age"),
+    )
+    t = F.col("_t")
     reason = _first_reason(
         (t == "", "blank"),
         (is_header(t), "header"),
-        ((F.size(parts) < F.lit(min_fields)) | (user_id == ""), "too_few_fields"),
+        ((F.col("_n") < F.lit(min_fields)) | (F.col("user_id") == ""), "too_few_fields"),
     )
-    return lines.select(
-        "file", "line_no", "value",
-        user_id.alias("user_id"),
-        field(parts, 1).alias("gender"),
-        F.when(age_text.rlike(INTEGER_NUMBER), age_text.try_cast("int")).alias("age"),
+    return fields.select(
+        *keep, "user_id", "gender",
+        F.when(F.col("_age").rlike(INTEGER_NUMBER), F.col("_age").try_cast("int")).alias("age"),
         reason.alias("reason"),
     )
 
@@ -176,20 +208,20 @@ def superseded_lines(valid: DataFrame, key: str) -> DataFrame:
 
 def ingest_movies(lines: DataFrame, min_fields: int = 2, title_mode: str = "field") -> DataFrame:
     """One typed row per movie id; the later line wins a repeated id."""
-    valid = classify_movie_lines(lines, min_fields, title_mode).where(F.col("reason").isNull())
+    valid = valid_lines(classify_movie_lines(lines, min_fields, title_mode))
     attrs = ["title", "genres"] if title_mode == "field" else ["title"]
     return latest_per_key(valid, "movie_id", attrs)
 
 
 def ingest_users(lines: DataFrame, min_fields: int = 2) -> DataFrame:
     """One typed row per user id; the later line wins a repeated id."""
-    valid = classify_user_lines(lines, min_fields).where(F.col("reason").isNull())
+    valid = valid_lines(classify_user_lines(lines, min_fields))
     return latest_per_key(valid, "user_id", ["gender", "age"])
 
 
 def _dimension_rejects(classified: DataFrame, key: str) -> DataFrame:
-    invalid = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-    valid = classified.where(F.col("reason").isNull())
+    invalid = rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "value", "reason"])
+    valid = valid_lines(classified)
     superseded = superseded_lines(valid, key).select(
         "file", "line_no", "value", F.lit("superseded").alias("reason")
     )

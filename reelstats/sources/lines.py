@@ -18,8 +18,37 @@ LINE_TABLES = ("rating_lines", "movie_lines", "user_lines", "text_lines", "pair_
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet line table."""
-    return spark.read.parquet(path)
+    """A Parquet line table, spread over the cores if the scan is too coarse.
+
+    Parsing is per line and CPU-bound. A table stored as one unsplittable
+    file would be parsed by a single task, so when the scan yields fewer
+    splits than the session's default parallelism the lines are hash-spread
+    on their (file, line_no) identity. Large tables have many splits and are
+    read as they are.
+    """
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if (
+        "line_no" in df.columns
+        and df.rdd.getNumPartitions() < cores
+        and _stored_bytes(spark, df.inputFiles()) >= SPREAD_MIN_BYTES
+    ):
+        df = df.repartition(cores, *[c for c in ("dir", "file", "line_no") if c in df.columns])
+    return df
+
+
+# Below this stored size a coarse scan is parsed fast enough by few tasks.
+SPREAD_MIN_BYTES = 1 << 20
+
+
+def _stored_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
