@@ -413,3 +413,48 @@ def ratings_per_file(classified_ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).cast("bigint").alias("n_ratings"),
     )
+
+
+# ------------------------------------------------------------ time and year
+
+# Title suffix " (YYYY)" holding a movie's release year.
+TITLE_YEAR = r"\((\d{4})\)$"
+# Epoch seconds of 0001-01-01 and 9999-12-31T23:59:59, the range a date can hold.
+TS_RANGE = (-62135596800, 253402300799)
+
+
+def release_year_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean and count of ratings per release year of the rated catalogue movie.
+
+    The year is the ``(YYYY)`` suffix of the title; movies without one are
+    left out. Ratings are reduced per movie before the catalogue join.
+    """
+    years = movies.select(
+        "movie_id", F.regexp_extract(F.col("title"), TITLE_YEAR, 1).alias("_y")
+    ).where(F.col("_y") != "").select("movie_id", F.col("_y").cast("int").alias("year"))
+    per_movie = rating_totals(ratings, ["movie_id"])
+    return (
+        per_movie.join(years, "movie_id", "inner")
+        .groupBy("year")
+        .agg(F.sum("sum_rating").alias("sum_rating"), F.sum("n_ratings").alias("n_ratings"),
+             F.count(F.lit(1)).cast("bigint").alias("n_movies"))
+        .select("year", *_mean_count(), "n_movies")
+    )
+
+
+def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Ratings per calendar month (UTC) of their timestamp, with mean and distinct raters.
+
+    The month comes from whole days since the epoch, so it does not depend on
+    the session time zone. Ratings without a usable timestamp are left out.
+    """
+    ts = F.col("ts")
+    dated = ratings.where(ts.between(*TS_RANGE)).select(
+        F.date_format(F.date_from_unix_date(F.floor(ts / 86400).cast("int")), "yyyy-MM").alias("month"),
+        "rating", "user_id",
+    )
+    return dated.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        F.count_distinct("user_id").cast("bigint").alias("n_raters"),
+    ).select("month", "n_ratings", "avg_rating", "n_raters")

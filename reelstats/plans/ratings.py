@@ -151,3 +151,14 @@ def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_titles(spark: SparkSession, folder: str) -> DataFrame:
     return stats.shared_titles(LineTables(spark, folder).movies())
+
+
+def release_year_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and count of ratings per release year taken from catalogue titles."""
+    t = LineTables(spark, folder)
+    return stats.release_year_rating_stats(t.ratings(), t.movies())
+
+
+def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and mean of ratings per calendar month of their timestamp."""
+    return stats.monthly_rating_activity(LineTables(spark, folder).ratings())

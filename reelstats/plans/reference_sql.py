@@ -465,6 +465,23 @@ MOVIE_CATALOGUE_UPSERT_SQL = INGEST_MOVIES_SQL
 USER_DIRECTORY_UPSERT_SQL = INGEST_USERS_SQL
 
 
+RELEASE_YEAR_RATING_STATS_SQL = _with(_R, _M) + """
+, years AS (
+  SELECT movie_id, CAST(regexp_extract(title, '\\((\\d{4})\\)$', 1) AS INTEGER) AS year
+  FROM movies WHERE regexp_extract(title, '\\((\\d{4})\\)$', 1) <> ''
+), per_movie AS (SELECT movie_id, count(*) AS n, sum(rating) AS s FROM ratings GROUP BY movie_id)
+SELECT y.year, sum(p.s) / sum(p.n) AS avg_rating, CAST(sum(p.n) AS BIGINT) AS n_ratings,
+       CAST(count(*) AS BIGINT) AS n_movies
+FROM per_movie p JOIN years y ON p.movie_id = y.movie_id GROUP BY y.year"""
+
+
+MONTHLY_RATING_ACTIVITY_SQL = _with(_R) + """
+SELECT strftime(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER), '%Y-%m') AS month,
+       CAST(count(*) AS BIGINT) AS n_ratings, avg(rating) AS avg_rating,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS n_raters
+FROM ratings WHERE ts BETWEEN -62135596800 AND 253402300799 GROUP BY 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by analysis name."""
     return {

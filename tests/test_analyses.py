@@ -110,3 +110,19 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     base = sorted(stats.movie_ratings_by_gender(ratings, users, movies).collect())
     spread = sorted(stats.movie_ratings_by_gender(ratings.repartition(7), users.repartition(3), movies).collect())
     assert base == spread
+
+
+def test_release_year_and_monthly_activity(spark):
+    movies = ingest.ingest_movies(lines_of(spark, "1, Old (1999), Drama\n2, Undated, Drama\n3, Twin (1999)\n4, Late, The (2001), War"))
+    ratings = ingest.ingest_ratings(lines_of(spark, "\n".join([
+        "7, 1, 4.0, 0",            # 1970-01
+        "8, 1, 2.0, 2678399",      # 1970-01-31 23:59:59
+        "7, 3, 5.0, 2678400",      # 1970-02
+        "7, 2, 1.0",               # no timestamp
+        "9, 4, 3.0, -1",           # 1969-12
+        "9, 4, 3.0, 99999999999999999",  # out of date range
+    ])))
+    years = keyed(stats.release_year_rating_stats(ratings, movies), "year")
+    assert years == {1999: (11.0 / 3, 3, 2)}
+    months = keyed(stats.monthly_rating_activity(ratings), "month")
+    assert months == {"1970-01": (2, 3.0, 2), "1970-02": (1, 5.0, 1), "1969-12": (1, 3.0, 1)}
