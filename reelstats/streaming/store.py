@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hpath, jvm
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table_path)
+    fs, root, jvm = hadoop_path(spark, table_path)
     if not fs.exists(root):
         return []
     versions = []

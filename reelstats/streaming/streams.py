@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import ingest, stats, words
+from reelstats.streaming import store
 
 LINE_SCHEMA = "file string, line_no bigint, value string"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -145,9 +146,7 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
 
 
 def _has_batches(spark: SparkSession, path: str) -> bool:
-    from reelstats.streaming.store import _fs
-
-    fs, hpath, _ = _fs(spark, path)
+    fs, hpath, _ = store.hadoop_path(spark, path)
     return fs.exists(hpath) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(hpath))
 
 
