@@ -81,38 +81,44 @@ def run_movie_rating_report(
     return _write_and_return(spark, rows, output_path, ["section", "sort_key"], "errorifexists")
 
 
-def run_genre_rating_report(spark: SparkSession, ratings_path, movies_path, output_path: str) -> DataFrame:
-    """One line per genre in genre order; replaces an existing output folder."""
+def run_genre_rating_report(
+    spark: SparkSession, ratings_path, movies_path, output_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """One line per genre in genre order.
+
+    ``mode="overwrite"`` replaces an existing output folder; it must be asked
+    for, the default refuses one.
+    """
     ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
     rows = reports.report_genres(stats.genre_rating_stats_full(ratings, movies)).select(
         F.col("key").alias("sort_key"), "key", "value"
     )
-    return _write_and_return(spark, rows, output_path, ["sort_key"], "overwrite")
+    return _write_and_return(spark, rows, output_path, ["sort_key"], mode)
 
 
 def run_gender_rating_report(
-    spark: SparkSession, ratings_path, users_path, movies_path, output_path: str
+    spark: SparkSession, ratings_path, users_path, movies_path, output_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Male and female averages per movie in movie_id order; replaces the output folder."""
+    """Male and female averages per movie in movie_id order (``mode`` as for the genre report)."""
     ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
     users = ingest.ingest_users(load_lines(spark, users_path))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
     full = stats.movie_ratings_by_gender_full(ratings, users, movies)
     rows = reports.report_gender(full).select(F.col("movie_id").alias("sort_key"), "key", "value")
-    return _write_and_return(spark, rows, output_path, ["sort_key"], "overwrite")
+    return _write_and_return(spark, rows, output_path, ["sort_key"], mode)
 
 
 def run_age_group_rating_report(
-    spark: SparkSession, ratings_path, movies_path, users_path, output_path: str
+    spark: SparkSession, ratings_path, movies_path, users_path, output_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Four age-band averages per catalogue movie in movie_id order; replaces the output folder."""
+    """Four age-band averages per catalogue movie in movie_id order (``mode`` as for the genre report)."""
     ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
     users = ingest.ingest_users(load_lines(spark, users_path))
     full = stats.movie_ratings_by_age_group_full(ratings, users, movies)
     rows = reports.report_age_groups(full).select(F.col("movie_id").alias("sort_key"), "key", "value")
-    return _write_and_return(spark, rows, output_path, ["sort_key"], "overwrite")
+    return _write_and_return(spark, rows, output_path, ["sort_key"], mode)
 
 
 def run_word_count(spark: SparkSession, text_path, output_path: str) -> DataFrame:

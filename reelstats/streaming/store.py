@@ -1,14 +1,22 @@
-"""A stored table kept as numbered Parquet versions.
-
-Each merge writes a complete new version folder ``v=<n>`` and a ``_commit``
-folder inside it last; a version counts only once its ``_commit`` folder has
-Spark's ``_SUCCESS`` marker. Readers take the highest committed version, so a
-merge that dies half-way leaves the previous version current. Old versions are
-kept for the owner of the table to expire.
+"""Stored tables written without ever deleting or rewriting a folder.
+
+Versioned tables: each merge writes a complete new version folder ``v=<n>``
+and a ``_commit`` folder inside it last; a version counts only once its
+``_commit`` folder has Spark's ``_SUCCESS`` marker. Readers take the highest
+committed version, so a merge that dies half-way leaves the previous version
+current, and the next merge takes a number no folder has used yet. Old
+versions are kept for the owner of the table to expire.
+
+Batch tables: output of stream micro-batch ``n`` goes to
+``batch=<n>/attempt=<uuid>``. A batch already committed by an earlier attempt
+is not written again, and readers take one committed attempt per batch, so a
+batch replayed after a failure is counted once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,18 +32,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    fs, root, jvm = hadoop_path(spark, table_path)
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    fs, root, _ = hadoop_path(spark, path)
     if not fs.exists(root):
         return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            marker = f"{table_path.rstrip('/')}/{name}/_commit/_SUCCESS"
-            if _exists(spark, marker):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith(prefix))
+
+
+def _all_versions(spark: SparkSession, table_path: str) -> list[int]:
+    return sorted(int(n[2:]) for n in _children(spark, table_path, "v=") if n[2:].isdigit())
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    root = table_path.rstrip("/")
+    return [
+        v for v in _all_versions(spark, table_path)
+        if _exists(spark, f"{root}/v={v:010d}/_commit/_SUCCESS")
+    ]
 
 
 def latest_version(spark: SparkSession, table_path: str) -> int | None:
@@ -56,12 +69,45 @@ def read_part(spark: SparkSession, table_path: str, part: str, schema: str) -> D
 
 
 def commit(spark: SparkSession, table_path: str, parts: dict[str, DataFrame]) -> int:
-    """Write ``parts`` as the next version and mark it committed."""
-    current = latest_version(spark, table_path)
-    version = 0 if current is None else current + 1
+    """Write ``parts`` as a new version and mark it committed."""
+    used = _all_versions(spark, table_path)
+    version = used[-1] + 1 if used else 0
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(version_path(table_path, version, name))
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
+        df.write.mode("errorifexists").parquet(version_path(table_path, version, name))
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("errorifexists").parquet(
         version_path(table_path, version, "_commit")
     )
     return version
+
+
+def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
+    for name in _children(spark, batch_folder, "attempt="):
+        if _exists(spark, f"{batch_folder}/{name}/_SUCCESS"):
+            return f"{batch_folder}/{name}"
+    return None
+
+
+def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows once, in a fresh attempt folder."""
+    folder = f"{root.rstrip('/')}/batch={batch_id}"
+    if _committed_attempt(spark, folder) is None:
+        df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """One committed attempt of every batch under ``root`` (optionally only batches < ``before``).
+
+    The ``batch`` number comes back as a column.
+    """
+    paths = []
+    for name in _children(spark, root, "batch="):
+        if not name[6:].isdigit() or (before is not None and int(name[6:]) >= before):
+            continue
+        attempt = _committed_attempt(spark, f"{root.rstrip('/')}/{name}")
+        if attempt is not None:
+            paths.append(attempt)
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch bigint")
+    df = spark.read.option("basePath", root).parquet(*paths)
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return df.select(*cols, F.col("batch").cast("bigint").alias("batch"))

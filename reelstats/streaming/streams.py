@@ -7,8 +7,9 @@ each batch the next file by name. Progress is kept in the checkpoint folder:
 a restarted query resumes after the last committed batch.
 
 Each micro-batch is written with ``foreachBatch`` to its own folder
-``batch=<id>`` with mode overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it (exactly-once output).
+``batch=<id>`` (see ``store.write_batch``): a batch replayed after a failure
+is written at most once more and read once, so output is exactly once and no
+folder is ever deleted or rewritten.
 Running aggregates are written in update mode: a folder holds the keys the
 batch changed, and the current value of a key is the one from its latest
 batch.
@@ -44,7 +45,7 @@ def _use_rocksdb_state(spark: SparkSession) -> None:
 
 def _batch_writer(output_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch={batch_id}")
+        store.write_batch(batch.sparkSession, batch, output_path, batch_id)
 
     return write
 
@@ -97,7 +98,7 @@ def start_word_count_stream(spark, landing_path, checkpoint_path, output_path, a
 
 def latest_rows(spark: SparkSession, output_path: str, key: str, schema: str) -> DataFrame:
     """Current value of each key: the row from the latest batch that updated it."""
-    updates = spark.read.schema(f"{schema}, batch bigint").parquet(output_path)
+    updates = store.read_batches(spark, output_path, schema)
     attrs = [c for c in updates.columns if c not in (key, "batch")]
     return (
         updates.groupBy(key)
@@ -129,27 +130,20 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
         # Files already ingested by an earlier batch are skipped, so a file
         # offered twice (even under another path) is ingested once; within a
         # batch, copies of one line collapse on (file, line_no).
-        seen = spark.read.schema("file string, batch bigint").parquet(ledger_path).where(
-            F.col("batch") < batch_id
-        ).select("file") if _has_batches(spark, ledger_path) else None
-        lines = batch if seen is None else batch.join(seen, "file", "left_anti")
-        lines = lines.dropDuplicates(["file", "line_no"])
+        seen = store.read_batches(spark, ledger_path, "file string", before=batch_id).select("file")
+        lines = batch.join(seen, "file", "left_anti").dropDuplicates(["file", "line_no"])
         classified = ingest.classify_rating_lines(lines)
-        kept = classified.where(F.col("reason").isNull()).select(*ingest.RATING_COLUMNS)
-        rejects = classified.where(F.col("reason").isNotNull()).select("file", "line_no", "value", "reason")
-        suffix = f"batch={batch_id}"
-        kept.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{suffix}")
-        rejects.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/{suffix}")
-        lines.select("file").distinct().write.mode("overwrite").parquet(f"{ledger_path.rstrip('/')}/{suffix}")
+        kept = ingest.rows_where(classified, F.col("reason").isNull(), ingest.RATING_COLUMNS)
+        rejects = ingest.rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "value", "reason"])
+        store.write_batch(spark, kept, table_path, batch_id)
+        store.write_batch(spark, rejects, quarantine_path, batch_id)
+        # The ledger is written last: a batch counts as ingested only once
+        # its rows and rejects are in place.
+        store.write_batch(spark, lines.select("file").distinct(), ledger_path, batch_id)
 
     return write
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = store.hadoop_path(spark, path)
-    return fs.exists(hpath) and any(s.getPath().getName().startswith("batch=") for s in fs.listStatus(hpath))
-
-
 def start_rating_ingest_stream(
     spark, landing_path, checkpoint_path, table_path, quarantine_path, ledger_path, available_now=True
 ) -> StreamingQuery:
@@ -162,4 +156,9 @@ def start_rating_ingest_stream(
 
 def read_rating_table(spark: SparkSession, table_path: str) -> DataFrame:
     schema = "file string, line_no bigint, user_id string, movie_id string, rating double, ts bigint"
-    return spark.read.schema(schema).parquet(table_path).select(*ingest.RATING_COLUMNS)
+    return store.read_batches(spark, table_path, schema).select(*ingest.RATING_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    schema = "file string, line_no bigint, value string, reason string"
+    return store.read_batches(spark, quarantine_path, schema).select("file", "line_no", "value", "reason")

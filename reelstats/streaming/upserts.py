@@ -65,13 +65,13 @@ def _upsert(spark, table_path: str, valid: DataFrame, key: str, attrs: list[str]
 
 def upsert_movie_lines(spark: SparkSession, table_path: str, batch_lines: DataFrame) -> int:
     """Insert or replace catalogue rows from a batch of movie files."""
-    valid = ingest.classify_movie_lines(batch_lines).where(F.col("reason").isNull())
+    valid = ingest.valid_lines(ingest.classify_movie_lines(batch_lines))
     return _upsert(spark, table_path, valid, "movie_id", ["title", "genres"], MOVIE_STORE_SCHEMA)
 
 
 def upsert_user_lines(spark: SparkSession, table_path: str, batch_lines: DataFrame) -> int:
     """Insert or replace user rows from a batch of user files."""
-    valid = ingest.classify_user_lines(batch_lines).where(F.col("reason").isNull())
+    valid = ingest.valid_lines(ingest.classify_user_lines(batch_lines))
     return _upsert(spark, table_path, valid, "user_id", ["gender", "age"], USER_STORE_SCHEMA)
 
 

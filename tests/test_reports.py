@@ -60,7 +60,9 @@ def test_genre_report_job_replaces_output(spark, scratch):
     out = os.path.join(scratch, "genres")
     args = (spark, os.path.join(scratch, "rating_lines.parquet"), os.path.join(scratch, "movie_lines.parquet"), out)
     report_plans.run_genre_rating_report(*args)
-    report_plans.run_genre_rating_report(*args)
+    with pytest.raises(Exception):
+        report_plans.run_genre_rating_report(*args)
+    report_plans.run_genre_rating_report(*args, mode="overwrite")
     assert _read_text(out) == ["Crime\tAvg: 3.78 (Count: 4)"]
 
 

@@ -53,7 +53,7 @@ def test_incremental_ingest_takes_each_file_once(spark, scratch):
     got = sorted(tuple(r) for r in streams.read_rating_table(spark, table).collect())
     want = sorted(tuple(r) for r in ingest.ingest_ratings(a.unionByName(b)).collect())
     assert got == want
-    assert spark.read.parquet(quarantine).select("reason").distinct().count() == 2
+    assert streams.read_quarantine(spark, quarantine).select("reason").distinct().count() == 2
 
 
 def test_movie_totals_merge_is_idempotent(spark, scratch):
