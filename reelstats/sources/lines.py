@@ -16,41 +16,47 @@ from pyspark.sql import functions as F
 
 from reelstats.session import ensure_checkpoint_dir
 
-LINE_TABLES = ("rating_lines", "movie_lines", "user_lines", "text_lines", "pair_lines")
-
-
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet line table, spread over the cores if the scan is too coarse.
-
-    Parsing is per line and CPU-bound. A table stored as one unsplittable
-    file would be parsed by a single task, so when the scan yields fewer
-    splits than the session's default parallelism the lines are hash-spread
-    on their (file, line_no) identity. Large tables have many splits and are
-    read as they are.
+LINE_SCHEMA = "file string, line_no bigint, value string"
+# Stored schema of each line table; giving it skips reading Parquet footers to infer it.
+LINE_TABLE_SCHEMAS = {
+    "rating_lines": LINE_SCHEMA,
+    "movie_lines": LINE_SCHEMA,
+    "user_lines": LINE_SCHEMA,
+    "text_lines": LINE_SCHEMA,
+    "pair_lines": f"dir string, {LINE_SCHEMA}",
+}
+
+
+def read_line_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet line table, spread over the cores when it is small.
+
+    Parsing is per line and CPU-bound, and a small table is often a single
+    row group that one task would parse alone. A table of at least
+    ``SPREAD_MIN_BYTES`` but smaller than one split per core is therefore
+    hash-spread on its (file, line_no) identity. Larger tables already give
+    every core splits of their own and are read as they are, without a
+    shuffle. The decision needs only the stored size (one metadata call).
     """
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if "line_no" not in df.columns:
+        return df
     cores = spark.sparkContext.defaultParallelism
-    if (
-        "line_no" in df.columns
-        and df.rdd.getNumPartitions() < cores
-        and _stored_bytes(spark, df.inputFiles()) >= SPREAD_MIN_BYTES
-    ):
+    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
+    size = _stored_bytes(spark, path)
+    if SPREAD_MIN_BYTES <= size < cores * split_bytes:
         df = df.repartition(cores, *[c for c in ("dir", "file", "line_no") if c in df.columns])
     return df
 
 
-# Below this stored size a coarse scan is parsed fast enough by few tasks.
+# Below this stored size a table is parsed fast enough by few tasks.
 SPREAD_MIN_BYTES = 1 << 20
 
 
-def _stored_bytes(spark: SparkSession, files: list[str]) -> int:
+def _stored_bytes(spark: SparkSession, path: str) -> int:
     jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return fs.getContentSummary(hpath).getLength()
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -92,4 +98,4 @@ def load_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def tables_in(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The line table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet")
+    return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet", LINE_TABLE_SCHEMAS.get(name))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.operators import ingest, stats, words
 from reelstats.streaming import store
 
-LINE_SCHEMA = "file string, line_no bigint, value string"
+from reelstats.sources.lines import LINE_SCHEMA
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
