@@ -5,21 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Band labels and their lower bounds; the first band has no lower bound.
-AGE_BANDS = (("0-18", None), ("18-35", 18), ("35-50", 35), ("50+", 50))
-# Column name of each band's mean in the per-movie age-band results.
-AGE_BAND_COLUMNS = {"0-18": "avg_0_18", "18-35": "avg_18_35", "35-50": "avg_35_50", "50+": "avg_50_plus"}
+# Lower bounds of the second and later bands: under 18, [18, 35), [35, 50), 50 and up.
+DEFAULT_AGE_BOUNDS = (18, 35, 50)
 
 
-def age_group(age: Column) -> Column:
-    """Band label of an age: below 18, [18, 35), [35, 50), 50 and up; null stays null.
+def band_labels(bounds=DEFAULT_AGE_BOUNDS) -> list[str]:
+    """Labels ``0-18``, ``18-35``, ``35-50``, ``50+`` for the default bounds."""
+    lows = (0, *bounds)
+    return [f"{lo}-{hi}" for lo, hi in zip(lows, bounds)] + [f"{bounds[-1]}+"]
 
-    Negative ages fall in the first band. The chain ends in an explicit test so
-    a null age never lands in the last band.
+
+def band_column(label: str) -> str:
+    """Result column of a band's mean: ``avg_0_18`` … ``avg_50_plus``."""
+    return "avg_" + label.replace("-", "_").replace("+", "_plus")
+
+
+def band_columns(bounds=DEFAULT_AGE_BOUNDS) -> dict[str, str]:
+    return {label: band_column(label) for label in band_labels(bounds)}
+
+
+AGE_BAND_COLUMNS = band_columns()
+
+
+def age_group(age: Column, bounds=DEFAULT_AGE_BOUNDS) -> Column:
+    """Band label of an age; null stays null and negative ages fall in the first band.
+
+    The chain ends in an explicit not-null test, so a null age never lands in
+    a band.
     """
-    return (
-        F.when(age >= 50, F.lit("50+"))
-        .when(age >= 35, F.lit("35-50"))
-        .when(age >= 18, F.lit("18-35"))
-        .when(age.isNotNull(), F.lit("0-18"))
-    )
+    labels = band_labels(bounds)
+    expr = F.when(age >= bounds[-1], F.lit(labels[-1]))
+    for bound, label in zip(reversed(bounds[:-1]), reversed(labels[1:-1])):
+        expr = expr.when(age >= bound, F.lit(label))
+    return expr.when(age.isNotNull(), F.lit(labels[0]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.functions.bands import AGE_BAND_COLUMNS
+from reelstats.functions.bands import DEFAULT_AGE_BOUNDS, band_columns
 from reelstats.functions.numbers import mean_half_up
 
 SUMMARY_RULE = "-" * 57
@@ -70,9 +70,10 @@ def report_gender(gender_full: DataFrame) -> DataFrame:
     return gender_full.select("movie_id", F.col("title").alias("key"), value.alias("value"))
 
 
-def report_age_groups(age_full: DataFrame) -> DataFrame:
+def report_age_groups(age_full: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
+    """``0-18: A, 18-35: B, 35-50: C, 50+: D`` per movie, 0.00 for an empty band."""
     pieces = []
-    for i, (label, name) in enumerate(AGE_BAND_COLUMNS.items()):
+    for i, (label, name) in enumerate(band_columns(bounds).items()):
         band = name[4:]
         pieces += [F.lit(("" if i == 0 else ", ") + f"{label}: "), mean_half_up(f"exact_{band}", f"n_{band}")]
     return age_full.select("movie_id", F.col("title").alias("key"), F.concat(*pieces).alias("value"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.bands import AGE_BAND_COLUMNS, age_group
+from reelstats.functions.bands import DEFAULT_AGE_BOUNDS, age_group, band_columns
 from reelstats.functions.numbers import exact
 from reelstats.functions.text import trim_control
 
@@ -240,39 +240,46 @@ def movie_ratings_by_gender_value(ratings, users) -> DataFrame:
     )
 
 
-def movie_age_band_totals(ratings: DataFrame, users: DataFrame) -> DataFrame:
+def movie_age_band_totals(ratings: DataFrame, users: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
     """Per movie: count, sum and exact sum of ratings in each age band."""
-    users_aged = users.where(F.col("age").isNotNull()).select("user_id", age_group(F.col("age")).alias("age_group"))
+    users_aged = users.where(F.col("age").isNotNull()).select(
+        "user_id", age_group(F.col("age"), bounds).alias("age_group")
+    )
     joined = ratings.select("user_id", "movie_id", "rating").join(users_aged, "user_id", "inner")
     aggs = [
-        c for label, name in AGE_BAND_COLUMNS.items()
+        c for label, name in band_columns(bounds).items()
         for c in _conditional_totals(F.col("age_group") == label, name[4:])
     ]
     return joined.groupBy("movie_id").agg(*aggs)
 
 
-def movie_ratings_by_age_group_full(ratings, users, movies) -> DataFrame:
-    """One row per catalogue movie, rated or not, with a mean per age band."""
-    totals = movie_age_band_totals(ratings, users)
+def movie_ratings_by_age_group_full(ratings, users, movies, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
+    """One row per catalogue movie, rated or not, with a mean per age band.
+
+    Also carries each band's count (``n_<band>``) and exact sum
+    (``exact_<band>``) for the reports.
+    """
+    totals = movie_age_band_totals(ratings, users, bounds)
     joined = movies.select("movie_id", "title").join(totals, "movie_id", "left")
+    names = list(band_columns(bounds).values())
     cols = ["movie_id", "title"]
-    for name in AGE_BAND_COLUMNS.values():
+    for name in names:
         band = name[4:]
         cols.append(F.coalesce(_mean(f"sum_{band}", f"n_{band}"), F.lit(0.0)).alias(name))
-    for name in AGE_BAND_COLUMNS.values():
+    for name in names:
         band = name[4:]
         cols += [F.coalesce(F.col(f"n_{band}"), F.lit(0)).alias(f"n_{band}"), F.col(f"exact_{band}")]
     return joined.select(*cols)
 
 
-def movie_ratings_by_age_group(ratings, users, movies) -> DataFrame:
-    return movie_ratings_by_age_group_full(ratings, users, movies).select(
-        "movie_id", "title", *AGE_BAND_COLUMNS.values()
+def movie_ratings_by_age_group(ratings, users, movies, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
+    return movie_ratings_by_age_group_full(ratings, users, movies, bounds).select(
+        "movie_id", "title", *band_columns(bounds).values()
     )
 
 
-def user_age_groups(users: DataFrame) -> DataFrame:
-    return users.select("user_id", "age", age_group(F.col("age")).alias("age_group"))
+def user_age_groups(users: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
+    return users.select("user_id", "age", age_group(F.col("age"), bounds).alias("age_group"))
 
 
 def _demographic_keys(users: DataFrame) -> DataFrame:

@@ -126,3 +126,10 @@ def test_release_year_and_monthly_activity(spark):
     assert years == {1999: (11.0 / 3, 3, 2)}
     months = keyed(stats.monthly_rating_activity(ratings), "month")
     assert months == {"1970-01": (2, 3.0, 2), "1970-02": (1, 5.0, 1), "1969-12": (1, 3.0, 1)}
+
+
+def test_custom_age_bounds(tables):
+    ratings, movies, users = tables
+    df = stats.movie_ratings_by_age_group(ratings, users, movies, bounds=(30,))
+    assert df.columns == ["movie_id", "title", "avg_0_30", "avg_30_plus"]
+    assert keyed(df)["9"] == ("Alpha", 4.5, 3.5)
