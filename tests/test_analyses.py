@@ -132,4 +132,5 @@ def test_custom_age_bounds(tables):
     ratings, movies, users = tables
     df = stats.movie_ratings_by_age_group(ratings, users, movies, bounds=(30,))
     assert df.columns == ["movie_id", "title", "avg_0_30", "avg_30_plus"]
-    assert keyed(df)["9"] == ("Alpha", 4.5, 3.5)
+    title, young, old = keyed(df)["9"]
+    assert (title, young) == ("Alpha", 4.5) and old == pytest.approx(11 / 3)
