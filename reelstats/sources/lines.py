@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.session import ensure_checkpoint_dir
-
 LINE_SCHEMA = "file string, line_no bigint, value string"
 # Stored schema of each line table; giving it skips reading Parquet footers to infer it.
 LINE_TABLE_SCHEMAS = {
@@ -62,9 +60,17 @@ def _stored_bytes(spark: SparkSession, path: str) -> int:
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Text files as (file, line_no, value); line_no is 1-based within each file.
 
-    The scan is checkpointed once (to the session's checkpoint folder) so the
-    split-local positions used for numbering are computed exactly once.
+    Numbering works split by split. The position of a line inside its input
+    split comes from ``monotonically_increasing_id`` (partition index and row
+    index within the partition); a file scan splits the same listing the same
+    way every time, so a recomputed partition gets the same positions. A small
+    per-split table (line count and first position per split) gives each
+    split its offset within its file via a running sum over the file's splits,
+    and is broadcast to number the lines where they are. The broadcast holds
+    one row per split, so its size follows from the input size; beyond
+    ``MAX_BROADCAST_SPLITS`` splits it is joined normally.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_path").alias("_path"),
@@ -72,15 +78,13 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         "value",
     )
-    ensure_checkpoint_dir(spark)
-    raw = raw.checkpoint(eager=True)
-    splits = raw.groupBy("_path", "_split").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
+    splits = raw.groupBy("_path", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_split", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
     )
+    if _estimated_splits(spark, paths, raw) <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["_path", "_split"], "inner").select(
         "file",
         (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).alias("line_no"),
@@ -88,6 +92,22 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+# Split rows (about 100 bytes each) above which the offset table is not broadcast.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+
+def _estimated_splits(spark: SparkSession, paths: list[str], raw: DataFrame) -> int:
+    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
+    files = raw.inputFiles()
+    size = 0
+    for p in paths:
+        try:
+            size += _stored_bytes(spark, p)
+        except Exception:
+            size += split_bytes * len(files)
+    return size // split_bytes + len(files)
+
+
 def load_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A line table from Parquet (paths ending in .parquet) or from text files."""
     paths = [path] if isinstance(path, str) else list(path)
@@ -96,6 +116,14 @@ def load_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_text_lines(spark, paths)
 
 
+def union_shards(*shards: DataFrame) -> DataFrame:
+    """All rows of several line tables (or typed tables) of one kind, repeats kept."""
+    out = shards[0]
+    for shard in shards[1:]:
+        out = out.unionByName(shard)
+    return out
+
+
 def tables_in(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The line table ``name`` stored as ``<folder>/<name>.parquet``."""
     return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet", LINE_TABLE_SCHEMAS.get(name))
