@@ -70,7 +70,10 @@ def run_movie_rating_report(
     """
     ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
-    full = stats.movie_rating_stats_full(ratings, movies)
+    # The per-movie statistics feed both the movie lines and the summary;
+    # checkpointing them (one row per movie) parses the ratings only once.
+    ensure_checkpoint_dir(spark)
+    full = stats.movie_rating_stats_full(ratings, movies).checkpoint(eager=True)
     movie_rows = reports.report_movie_stats(full, "long").select(
         F.lit("movie").alias("section"), F.col("movie_id").alias("sort_key"), "key", "value"
     )
