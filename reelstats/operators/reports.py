@@ -45,13 +45,14 @@ def report_top_movie(top_full: DataFrame, min_ratings: int = 5) -> DataFrame:
         mean_half_up("sum_exact", "n_ratings"),
         F.lit(f" among movies with at least {min_ratings} ratings."),
     )
-    summary = top_full.select(sentence.alias("s")).agg(F.first("s").alias("s")).select(
-        F.lit(2).cast("bigint").alias("pos"),
-        F.lit("Summary:").alias("key"),
-        F.coalesce(F.col("s"), F.lit(f"No movie has at least {min_ratings} ratings.")).alias("value"),
+    summary = F.coalesce(F.col("s"), F.lit(f"No movie has at least {min_ratings} ratings."))
+    # Both lines come from the one aggregate row, so the best movie is found once.
+    return top_full.select(sentence.alias("s")).agg(F.first("s").alias("s")).select(
+        F.inline(F.array(
+            F.struct(F.lit(1).cast("bigint").alias("pos"), F.lit("").alias("key"), F.lit(SUMMARY_RULE).alias("value")),
+            F.struct(F.lit(2).cast("bigint").alias("pos"), F.lit("Summary:").alias("key"), summary.alias("value")),
+        ))
     )
-    rule = summary.select(F.lit(1).cast("bigint").alias("pos"), F.lit("").alias("key"), F.lit(SUMMARY_RULE).alias("value"))
-    return rule.unionByName(summary)
 
 
 def report_genres(genre_full: DataFrame) -> DataFrame:
