@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import (
     DECIMAL_NUMBER,
+    HEADER_PREFIXES,
     INTEGER_NUMBER,
     NON_FINITE_NUMBER,
     WHITE_SPACE_RUN,
@@ -281,3 +282,24 @@ def ingest_quality_summary(rating_lines: DataFrame, movie_lines: DataFrame, user
         .unionByName(dimension(classify_user_lines(user_lines), "user_id", "users"))
     )
     return out.where(F.col("n") > 0).select("source", "file", "outcome", F.col("n").cast("bigint").alias("n"))
+
+
+def split_fields(lines: DataFrame, names: list[str], sep: str = ",", limit: int = -1) -> DataFrame:
+    """Split each trimmed line and name its first fields, trimmed; missing fields are null.
+
+    ``limit=-1`` splits at every separator and drops trailing empty fields;
+    a positive limit splits into at most that many fields and keeps the rest
+    of the line in the last one.
+    """
+    t = trim_control(F.col("value"))
+    parts = split_all(t, sep) if limit < 0 else F.split(t, sep, limit)
+    keep = [c for c in lines.columns if c != "value"]
+    staged = lines.select(*keep, parts.alias("_p"))
+    return staged.select(*keep, *[field(F.col("_p"), i).alias(n) for i, n in enumerate(names)],
+                         F.size("_p").alias("n_fields"))
+
+
+def drop_headers(lines: DataFrame, prefixes=None) -> DataFrame:
+    """Lines whose trimmed text does not start with a header prefix."""
+    header = is_header(trim_control(F.col("value")), prefixes or HEADER_PREFIXES)
+    return rows_where(lines, ~header, lines.columns)

@@ -135,3 +135,11 @@ def test_quality_summary_adds_up(spark):
         ("movies", "kept"): 1, ("movies", "superseded"): 1, ("movies", "header"): 1,
         ("users", "kept"): 1, ("users", "too_few_fields"): 1,
     }
+
+
+def test_split_fields_and_drop_headers(spark):
+    lines = lines_of(spark, "movieId,title\n 20, Heist, The (2003), Crime \n7")
+    rows = ingest.split_fields(ingest.drop_headers(lines), ["id", "title", "rest"], limit=3).orderBy("line_no").collect()
+    assert [(r["id"], r["title"], r["rest"], r["n_fields"]) for r in rows] == [
+        ("20", "Heist", "The (2003), Crime", 3), ("7", None, None, 1),
+    ]
