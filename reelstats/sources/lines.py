@@ -38,9 +38,13 @@ def read_line_table(spark: SparkSession, path: str, schema: str | None = None) -
     df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if "line_no" not in df.columns:
         return df
-    cores = spark.sparkContext.defaultParallelism
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        size = _stored_bytes(spark, path)
+    except Exception:
+        # Sessions without a local JVM gateway read the table as it is.
+        return df
     split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
-    size = _stored_bytes(spark, path)
     if SPREAD_MIN_BYTES <= size < cores * split_bytes:
         df = df.repartition(cores, *[c for c in ("dir", "file", "line_no") if c in df.columns])
     return df
