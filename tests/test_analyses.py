@@ -6,6 +6,7 @@ import pytest
 from reelstats.operators import ingest, stats, words
 from tests.conftest import lines_of
 
+# Made-up movies, users and ratings for the test.
 MOVIES = """9, Alpha, Drama|Comedy
 10, Beta, Drama
 11, Gamma, Comedy||Comedy

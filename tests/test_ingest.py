@@ -9,6 +9,7 @@ def by_line(df):
 
 
 def test_rating_lines_kept_and_rejected(spark):
+    # Made-up lines for the test, dirty on purpose.
     text = "\n".join([
         "1, 9, 4.0, 100",          # 1 plain
         "",                         # 2 blank
@@ -58,6 +59,7 @@ def test_fail_on_bad_raises_and_short_lines_do_not(spark):
 
 
 def test_movie_lines_split_at_first_two_commas(spark):
+    # Made-up catalogue lines for the test, dirty on purpose.
     text = "\n".join([
         "movieId,title,genres",
         "20, Heist, The (2003), Crime",
@@ -94,6 +96,7 @@ def test_later_line_wins_across_files(spark):
 
 
 def test_user_lines(spark):
+    # Made-up user lines for the test, dirty on purpose.
     text = "\n".join([
         "UserID,Gender,Age,Occupation,Zip-code",
         "1, M, 17, 10, 48067",
@@ -118,6 +121,7 @@ def test_user_lines(spark):
 
 
 def test_key_values(spark):
+    # Made-up stage pairs for the test, dirty on purpose.
     text = "\n".join(["Drama\t4.0", "1043\t\tF:3.5", "1043 F:3.5", " 7 \t 4.0:25 ", "alone", "", "a\tb\tc"])
     pairs = ingest.ingest_key_values(lines_of(spark, text)).orderBy("line_no").collect()
     assert [(r["key"], r["value"]) for r in pairs] == [

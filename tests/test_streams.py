@@ -7,6 +7,7 @@ from reelstats.operators import ingest
 from reelstats.streaming import streams, upserts
 from tests.conftest import lines_of
 
+# Made-up rating files for the test, one with a bad line and one in the header form.
 FILE_A = "1, 10, 4.0, 1\n2, 10, 3.0, 2\nbad line\n3, 11, 5.0, 3"
 FILE_B = "userId,movieId,rating,timestamp\n4,10,2,4\n5,12,4.5,5\n5,12,4.5,5"
 
