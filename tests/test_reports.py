@@ -8,7 +8,7 @@ from reelstats.plans import reports as report_plans
 from tests.conftest import lines_of
 
 MOVIES = "1, Crime Film, Crime\n2, Empty, Drama"
-# Four ratings of movie 1 with an exact mean of 3.775, which a double prints as 3.77.
+# Made-up ratings: four of movie 1 with an exact mean of 3.775, which a double prints as 3.77.
 RATINGS = "1, 1, 3.5, 1\n2, 1, 4.0, 2\n3, 1, 3.6, 3\n4, 1, 4.0, 4"
 
 
