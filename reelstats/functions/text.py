@@ -24,8 +24,16 @@ WHITE_SPACE_RUN = "[ \t\n\r\f\u000b]+"
 
 
 def trim_control(col: Column) -> Column:
-    """Strip characters up to U+0020 from both ends of a string."""
-    return F.btrim(col, F.lit(CONTROL_AND_SPACE))
+    """Strip characters up to U+0020 from both ends of a string.
+
+    Spaces are stripped first with the plain trim; the full set is only
+    searched when a control character is left at an end, which is rare and
+    several times slower. Comparing the end characters with ``!`` (U+0021)
+    works on UTF-8 bytes: only U+0000 to U+0020 sort below it.
+    """
+    spaced = F.trim(col)
+    edge = (F.substring(spaced, 1, 1) < F.lit("!")) | (F.substring(spaced, -1, 1) < F.lit("!"))
+    return F.when(edge & (spaced != F.lit("")), F.btrim(spaced, F.lit(CONTROL_AND_SPACE))).otherwise(spaced)
 
 
 def is_header(trimmed: Column, prefixes=HEADER_PREFIXES) -> Column:
