@@ -245,14 +245,17 @@ def ingest_key_values(lines: DataFrame) -> DataFrame:
     A line is split at runs of tabs; with fewer than two parts it is split at
     runs of white space instead. Lines still short are dropped.
     """
-    t = trim_control(F.col("value"))
-    tabs = F.split(t, "\t+")
-    parts = F.when(F.size(tabs) >= 2, tabs).otherwise(F.split(t, WHITE_SPACE_RUN))
     cols = [c for c in ("dir", "file", "line_no") if c in lines.columns]
-    return (
-        lines.select(*cols, t.alias("_t"), parts.alias("_parts"))
-        .where((F.col("_t") != "") & (F.size("_parts") >= 2))
-        .select(*cols, field(F.col("_parts"), 0).alias("key"), field(F.col("_parts"), 1).alias("value"))
+    trimmed = lines.select(*cols, trim_control(F.col("value")).alias("_t"))
+    tabbed = trimmed.select(*cols, "_t", F.split(F.col("_t"), "\t+").alias("_tabs"))
+    parts = tabbed.select(
+        *cols, "_t",
+        F.when(F.size("_tabs") >= 2, F.col("_tabs")).otherwise(F.split(F.col("_t"), WHITE_SPACE_RUN)).alias("_p"),
+    )
+    return rows_where(
+        parts.select(*cols, "_t", "_p", field(F.col("_p"), 0).alias("key"), field(F.col("_p"), 1).alias("value")),
+        (F.col("_t") != "") & (F.size("_p") >= 2),
+        [*cols, "key", "value"],
     )
 
 

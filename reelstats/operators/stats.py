@@ -103,11 +103,9 @@ def movies_with_min_ratings(ratings, movies, min_ratings: int = 5) -> DataFrame:
 
 def movie_genres(movies: DataFrame) -> DataFrame:
     """One row per movie and genre entry: split at |, trimmed, empties dropped, repeats kept."""
-    return (
-        movies.select("movie_id", F.explode(F.split(F.col("genres"), "[|]")).alias("genre"))
-        .select("movie_id", trim_control(F.col("genre")).alias("genre"))
-        .where(F.col("genre") != "")
-    )
+    entries = movies.select("movie_id", F.explode(F.split(F.col("genres"), "[|]")).alias("_g"))
+    trimmed = entries.select("movie_id", trim_control(F.col("_g")).alias("genre"))
+    return trimmed.where(F.col("genre") != "")
 
 
 def genre_rating_stats_full(ratings: DataFrame, movies: DataFrame) -> DataFrame:

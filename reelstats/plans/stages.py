@@ -36,12 +36,13 @@ def genre_stats_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def _split_colon(pairs: DataFrame, left: str, right: str) -> DataFrame:
-    parts = F.split(F.col("value"), ":", 2)
-    return pairs.where(F.size(parts) == 2).select(
-        F.col("key").alias("movie_id"),
-        trim_control(F.get(parts, 0)).alias(left),
-        trim_control(F.get(parts, 1)).alias(right),
+    """Pairs whose value has a colon, split at the first one into two trimmed texts."""
+    split = pairs.select(F.col("key").alias("movie_id"), F.split(F.col("value"), ":", 2).alias("_p"))
+    fields = split.select(
+        "movie_id", F.size("_p").alias("_n"),
+        trim_control(F.get(F.col("_p"), 0)).alias(left), trim_control(F.get(F.col("_p"), 1)).alias(right),
     )
+    return ingest.rows_where(fields, F.col("_n") == 2, ["movie_id", left, right])
 
 
 def gender_stats_from_pairs(pairs: DataFrame, movies: DataFrame) -> DataFrame:
