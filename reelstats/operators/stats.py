@@ -463,3 +463,52 @@ def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
         F.avg("rating").alias("avg_rating"),
         F.count_distinct("user_id").cast("bigint").alias("n_raters"),
     ).select("month", "n_ratings", "avg_rating", "n_raters")
+
+
+# Lines per chunk for per-file running values: bounds the rows one window task holds.
+CHUNK_LINES = 100_000
+
+
+def late_rating_lines(ratings: DataFrame, max_delay_days: float = 7.0, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Ratings more than ``max_delay_days`` older than both neighbouring lines of their file.
+
+    Neighbours are the previous and next dated ratings in line order (one of
+    them at the ends of a file). Comparing with both neighbours, not with the
+    newest line so far, keeps a copied line with a much later timestamp from
+    marking everything after it.
+
+    A file can hold a large share of all lines, so line order is handled in
+    chunks of ``chunk_lines`` lines: previous and next come from windows over
+    each (file, chunk), which hold a bounded number of rows, and at a chunk's
+    edges from the last and first line of the neighbouring chunks, taken from
+    a small per-chunk table. Lines without a timestamp are left out.
+    """
+    dated = ratings.where(F.col("ts").isNotNull()).select(
+        "file", "line_no", "user_id", "movie_id", "ts",
+        F.floor((F.col("line_no") - 1) / chunk_lines).cast("bigint").alias("_chunk"),
+    )
+    ends = dated.groupBy("file", "_chunk").agg(
+        F.min_by("ts", "line_no").alias("_first"), F.max_by("ts", "line_no").alias("_last")
+    )
+    by_chunk = Window.partitionBy("file").orderBy("_chunk")
+    edges = ends.select(
+        "file", "_chunk",
+        F.lag("_last").over(by_chunk).alias("_before"), F.lead("_first").over(by_chunk).alias("_after"),
+    )
+    in_chunk = Window.partitionBy("file", "_chunk").orderBy("line_no")
+    local = dated.select(
+        "*", F.lag("ts").over(in_chunk).alias("_prev"), F.lead("ts").over(in_chunk).alias("_next")
+    )
+    joined = local.join(edges, ["file", "_chunk"], "left")
+    prev_ts = F.coalesce(F.col("_prev"), F.col("_before"))
+    next_ts = F.coalesce(F.col("_next"), F.col("_after"))
+    out = joined.select(
+        "file", "line_no", "user_id", "movie_id", "ts",
+        prev_ts.alias("prev_ts"), next_ts.alias("next_ts"),
+        ((F.least(prev_ts, next_ts) - F.col("ts")) / 86400.0).alias("delay_days"),
+    )
+    limit = max_delay_days * 86400.0
+    late = F.coalesce(F.col("prev_ts") - F.col("ts") > limit, F.lit(True)) & F.coalesce(
+        F.col("next_ts") - F.col("ts") > limit, F.lit(True)
+    ) & (F.col("prev_ts").isNotNull() | F.col("next_ts").isNotNull())
+    return out.where(late)

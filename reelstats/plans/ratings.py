@@ -162,3 +162,8 @@ def release_year_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Number and mean of ratings per calendar month of their timestamp."""
     return stats.monthly_rating_activity(LineTables(spark, folder).ratings())
+
+
+def late_rating_lines(spark: SparkSession, folder: str, max_delay_days: float = 7.0) -> DataFrame:
+    """Ratings more than a week older than both neighbouring lines of their file."""
+    return stats.late_rating_lines(LineTables(spark, folder).ratings(), max_delay_days)

@@ -482,6 +482,19 @@ SELECT strftime(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER), '%Y-%m')
 FROM ratings WHERE ts BETWEEN -62135596800 AND 253402300799 GROUP BY 1"""
 
 
+LATE_RATING_LINES_SQL = _with(_R) + """
+SELECT file, line_no, user_id, movie_id, ts, prev_ts, next_ts,
+       (least(coalesce(prev_ts, next_ts), coalesce(next_ts, prev_ts)) - ts) / 86400.0 AS delay_days
+FROM (
+  SELECT file, line_no, user_id, movie_id, ts,
+         lag(ts) OVER (PARTITION BY file ORDER BY line_no) AS prev_ts,
+         lead(ts) OVER (PARTITION BY file ORDER BY line_no) AS next_ts
+  FROM ratings WHERE ts IS NOT NULL
+)
+WHERE (prev_ts IS NOT NULL OR next_ts IS NOT NULL)
+  AND coalesce(prev_ts - ts > 7 * 86400, true) AND coalesce(next_ts - ts > 7 * 86400, true)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Every reference query by analysis name."""
     return {

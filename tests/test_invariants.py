@@ -98,3 +98,13 @@ def test_rating_parser_matches_plain_reading(spark, lines):
         assert row["reason"] == want[0], (line, row)
         if want[0] is None:
             assert (row["user_id"], row["movie_id"], row["rating"], row["ts"]) == want[1:], (line, row)
+
+
+def test_late_lines_across_chunks_match_reference(spark):
+    # Small chunks make every file span many chunks, so the chunk edges are exercised.
+    from reelstats.plans.reference_sql import reference_sql
+    from tests.compare import compare
+
+    f = folder("sf0.01")
+    ratings = ingest.ingest_ratings(tables_in(spark, f, "rating_lines"))
+    assert compare(stats.late_rating_lines(ratings, chunk_lines=997), reference_sql()["late_rating_lines"], f) is None
