@@ -1,10 +1,13 @@
 """Structured Streaming jobs over arriving line files.
 
 Arriving files are line tables in Parquet (``file``, ``line_no``, ``value``),
-one file per source file. ``maxFilesPerTrigger`` bounds each micro-batch; the
-file source takes files oldest first, so landing files in name order makes
-each batch the next file by name. Progress is kept in the checkpoint folder:
-a restarted query resumes after the last committed batch.
+one file per source file. ``max_files_per_trigger`` bounds each micro-batch
+(one file by default; raise it for large backlogs). The file source takes
+files oldest first, keeping the listing order among equal modification times;
+so batches follow file-name order when files land in name order, or land
+together on a store that lists by name (HDFS, object stores). Progress is kept
+in the checkpoint folder: a restarted query resumes after the last committed
+batch and never reads a committed file again.
 
 Each micro-batch is written with ``foreachBatch`` to its own folder
 ``batch=<id>`` (see ``store.write_batch``): a batch replayed after a failure
@@ -78,21 +81,27 @@ def word_totals_stream(lines: DataFrame) -> DataFrame:
     return words.word_count(lines)
 
 
-def start_movie_rating_stats_stream(spark, landing_path, checkpoint_path, output_path, available_now=True):
+def start_movie_rating_stats_stream(
+    spark, landing_path, checkpoint_path, output_path, available_now=True, max_files_per_trigger=1
+):
     _use_rocksdb_state(spark)
-    agg = movie_totals_stream(read_line_stream(spark, landing_path))
+    agg = movie_totals_stream(read_line_stream(spark, landing_path, max_files_per_trigger))
     return _start(agg, checkpoint_path, output_path, available_now, None)
 
 
-def start_genre_rating_stats_stream(spark, landing_path, movies, checkpoint_path, output_path, available_now=True):
+def start_genre_rating_stats_stream(
+    spark, landing_path, movies, checkpoint_path, output_path, available_now=True, max_files_per_trigger=1
+):
     _use_rocksdb_state(spark)
-    agg = genre_totals_stream(read_line_stream(spark, landing_path), movies)
+    agg = genre_totals_stream(read_line_stream(spark, landing_path, max_files_per_trigger), movies)
     return _start(agg, checkpoint_path, output_path, available_now, None)
 
 
-def start_word_count_stream(spark, landing_path, checkpoint_path, output_path, available_now=True):
+def start_word_count_stream(
+    spark, landing_path, checkpoint_path, output_path, available_now=True, max_files_per_trigger=1
+):
     _use_rocksdb_state(spark)
-    agg = word_totals_stream(read_line_stream(spark, landing_path))
+    agg = word_totals_stream(read_line_stream(spark, landing_path, max_files_per_trigger))
     return _start(agg, checkpoint_path, output_path, available_now, None)
 
 
@@ -145,10 +154,11 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
 
 
 def start_rating_ingest_stream(
-    spark, landing_path, checkpoint_path, table_path, quarantine_path, ledger_path, available_now=True
+    spark, landing_path, checkpoint_path, table_path, quarantine_path, ledger_path, available_now=True,
+    max_files_per_trigger=1,
 ) -> StreamingQuery:
     """Append typed ratings of newly landed rating files; rejects go to quarantine."""
-    writer = read_line_stream(spark, landing_path).writeStream.option("checkpointLocation", checkpoint_path)
+    writer = read_line_stream(spark, landing_path, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint_path)
     writer = writer.foreachBatch(_ingest_writer(spark, table_path, quarantine_path, ledger_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
