@@ -108,3 +108,38 @@ def test_late_lines_across_chunks_match_reference(spark):
     f = folder("sf0.01")
     ratings = ingest.ingest_ratings(tables_in(spark, f, "rating_lines"))
     assert compare(stats.late_rating_lines(ratings, chunk_lines=997), reference_sql()["late_rating_lines"], f) is None
+
+
+def _python_movie(line: str):
+    """The movie-line rules, read plainly: (reason, movie_id, title, genres)."""
+    t = line.strip(_CTRL)
+    if t == "":
+        return ("blank",)
+    if t.startswith(_HEADERS):
+        return ("header",)
+    parts = t.split(",", 2)
+    movie_id = parts[0].strip(_CTRL)
+    if len(parts) < 2 or movie_id == "":
+        return ("too_few_fields",)
+    genres = parts[2].strip(_CTRL) if len(parts) > 2 else None
+    return (None, movie_id, parts[1].strip(_CTRL), genres)
+
+
+_movie_piece = st.sampled_from(
+    ["1", "20", " Heist", " The (2003)", "Crime|Drama", " Comedy||Comedy ", "Café", "夜の街", "", " ", "\t",
+     "movieId", "(no genres listed)", "Horror|"]
+)
+_movie_line = st.lists(_movie_piece, min_size=0, max_size=5).map(lambda ps: ",".join(ps))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_movie_line, min_size=1, max_size=150))
+def test_movie_parser_matches_plain_reading(spark, lines):
+    # Made-up catalogue lines for the test: ids, titles and genre lists mixed with padding and commas.
+    got = {r["line_no"]: r for r in ingest.classify_movie_lines(lines_of(spark, "\n".join(lines))).collect()}
+    for i, line in enumerate(lines, start=1):
+        want = _python_movie(line)
+        row = got[i]
+        assert row["reason"] == want[0], (line, row)
+        if want[0] is None:
+            assert (row["movie_id"], row["title"], row["genres"]) == want[1:], (line, row)
