@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstats.operators import ingest, stats, words
+from reelstats.session import ensure_checkpoint_dir
 from reelstats.streaming import store
 
 from reelstats.sources.lines import LINE_SCHEMA
@@ -70,10 +71,10 @@ def movie_totals_stream(lines: DataFrame) -> DataFrame:
     )
 
 
-def genre_totals_stream(lines: DataFrame, movies: DataFrame) -> DataFrame:
-    """Running count and sum per genre entry, joined to a static catalogue."""
+def genre_totals_stream(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Running count and sum per genre entry, joined to static (movie_id, genre) entries."""
     ratings = ingest.ingest_ratings(lines).select("movie_id", "rating")
-    pairs = ratings.join(stats.movie_genres(movies), "movie_id", "inner")
+    pairs = ratings.join(entries, "movie_id", "inner")
     return pairs.groupBy("genre").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
 
 
@@ -93,7 +94,11 @@ def start_genre_rating_stats_stream(
     spark, landing_path, movies, checkpoint_path, output_path, available_now=True, max_files_per_trigger=1
 ):
     _use_rocksdb_state(spark)
-    agg = genre_totals_stream(read_line_stream(spark, landing_path, max_files_per_trigger), movies)
+    # The catalogue is static: its genre entries are computed and saved once,
+    # not re-parsed in every micro-batch.
+    ensure_checkpoint_dir(spark)
+    entries = stats.movie_genres(movies).checkpoint(eager=True)
+    agg = genre_totals_stream(read_line_stream(spark, landing_path, max_files_per_trigger), entries)
     return _start(agg, checkpoint_path, output_path, available_now, None)
 
 

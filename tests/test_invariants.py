@@ -143,3 +143,38 @@ def test_movie_parser_matches_plain_reading(spark, lines):
         assert row["reason"] == want[0], (line, row)
         if want[0] is None:
             assert (row["movie_id"], row["title"], row["genres"]) == want[1:], (line, row)
+
+
+def _python_user(line: str, min_fields: int = 2):
+    """The user-line rules, read plainly: (reason, user_id, gender, age)."""
+    t = line.strip(_CTRL)
+    if t == "":
+        return ("blank",)
+    if t.startswith(_HEADERS):
+        return ("header",)
+    fields = [p.strip(_CTRL) for p in t.rstrip(",").split(",")]
+    if len(fields) < min_fields or fields[0] == "":
+        return ("too_few_fields",)
+    age = fields[2] if len(fields) > 2 else None
+    age = int(age) if age is not None and re.fullmatch(r"[+-]?[0-9]+", age) and -2**31 <= int(age) < 2**31 else None
+    return (None, fields[0], fields[1], age)
+
+
+_user_piece = st.sampled_from(
+    ["1", "537", " M ", "f", "X", "", " ", "\t", "25", "25.0", "-47", "135", "unknown", "99999999999", "48067",
+     "UserID", "48067-1234"]
+)
+_user_line = st.lists(_user_piece, min_size=0, max_size=6).map(lambda ps: ",".join(ps))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_user_line, min_size=1, max_size=150))
+def test_user_parser_matches_plain_reading(spark, lines):
+    # Made-up user lines for the test: ids, genders and ages mixed with padding and bad ages.
+    got = {r["line_no"]: r for r in ingest.classify_user_lines(lines_of(spark, "\n".join(lines))).collect()}
+    for i, line in enumerate(lines, start=1):
+        want = _python_user(line)
+        row = got[i]
+        assert row["reason"] == want[0], (line, row)
+        if want[0] is None:
+            assert (row["user_id"], row["gender"], row["age"]) == want[1:], (line, row)
