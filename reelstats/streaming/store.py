@@ -43,12 +43,24 @@ def _all_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(int(n[2:]) for n in _children(spark, table_path, "v=") if n[2:].isdigit())
 
 
+def _glob_parents(spark: SparkSession, pattern: str, levels: int) -> list[str]:
+    """Paths ``levels`` folders above every match of a glob, from one listing call."""
+    fs, hpattern, _ = hadoop_path(spark, pattern)
+    matches = fs.globStatus(hpattern)
+    out = []
+    for status in matches or []:
+        path = status.getPath()
+        for _ in range(levels):
+            path = path.getParent()
+        out.append(path.toString())
+    return sorted(out)
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    root = table_path.rstrip("/")
-    return [
-        v for v in _all_versions(spark, table_path)
-        if _exists(spark, f"{root}/v={v:010d}/_commit/_SUCCESS")
-    ]
+    """Version numbers whose commit marker exists, found with one glob."""
+    folders = _glob_parents(spark, f"{table_path.rstrip('/')}/v=*/_commit/_SUCCESS", 2)
+    names = [f.rstrip("/").rsplit("/", 1)[-1] for f in folders]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
 
 
 def latest_version(spark: SparkSession, table_path: str) -> int | None:
@@ -97,15 +109,19 @@ def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) ->
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """One committed attempt of every batch under ``root`` (optionally only batches < ``before``).
 
-    The ``batch`` number comes back as a column.
+    Committed attempts are found with one glob over their markers, however
+    many batches there are. The ``batch`` number comes back as a column.
     """
-    paths = []
-    for name in _children(spark, root, "batch="):
-        if not name[6:].isdigit() or (before is not None and int(name[6:]) >= before):
+    chosen: dict[int, str] = {}
+    for attempt in _glob_parents(spark, f"{root.rstrip('/')}/batch=*/attempt=*/_SUCCESS", 1):
+        batch_name = attempt.rstrip("/").rsplit("/", 2)[-2]
+        if not batch_name[6:].isdigit():
+            continue
+        batch = int(batch_name[6:])
+        if before is not None and batch >= before:
             continue
-        attempt = _committed_attempt(spark, f"{root.rstrip('/')}/{name}")
-        if attempt is not None:
-            paths.append(attempt)
+        chosen.setdefault(batch, attempt)
+    paths = [chosen[b] for b in sorted(chosen)]
     if not paths:
         return spark.createDataFrame([], f"{schema}, batch bigint")
     df = spark.read.option("basePath", root).parquet(*paths)
