@@ -178,3 +178,29 @@ def test_user_parser_matches_plain_reading(spark, lines):
         assert row["reason"] == want[0], (line, row)
         if want[0] is None:
             assert (row["user_id"], row["gender"], row["age"]) == want[1:], (line, row)
+
+
+def _python_pair(line: str):
+    """The stage-pair rules, read plainly: None for a dropped line, else (key, value)."""
+    t = line.strip(_CTRL)
+    if t == "":
+        return None
+    parts = re.split("\t+", t)
+    if len(parts) < 2:
+        parts = re.split("[ \t\n\r\f\u000b]+", t)
+    if len(parts) < 2:
+        return None
+    return (parts[0].strip(_CTRL), parts[1].strip(_CTRL))
+
+
+_pair_piece = st.sampled_from(["1043", "Drama", "F:3.5", "4.0:25", "x", "", " ", "\t", "\t\t", "  ", "\u000b", "NaN"])
+_pair_line = st.lists(_pair_piece, min_size=0, max_size=6).map("".join)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(_pair_line, min_size=1, max_size=150))
+def test_pair_parser_matches_plain_reading(spark, lines):
+    # Made-up stage lines for the test: keys and values joined by runs of tabs and spaces.
+    got = {r["line_no"]: (r["key"], r["value"]) for r in ingest.ingest_key_values(lines_of(spark, "\n".join(lines))).collect()}
+    for i, line in enumerate(lines, start=1):
+        assert got.get(i) == _python_pair(line), (line, got.get(i))
