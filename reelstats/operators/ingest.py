@@ -37,7 +37,12 @@ def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
     the optimizer pushes a filter below the parsing projections and inlines
     every parsed field into it, which repeats the trim, split and regex work
     per reference. A generator is not rewritten that way, so the condition is
-    evaluated once over the already-parsed columns.
+    evaluated once over the already-parsed columns. The columns travel inside
+    a struct: later filters on them cannot be pushed back into the parse
+    either. The price is that the scan reads every listed column, even ones
+    a query does not use (``file`` and ``line_no`` are small next to
+    ``value``); passing the columns through the generator instead measured
+    two to four times slower on the demographic queries.
     """
     packed = F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))
     return df.select(F.explode(packed).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
