@@ -39,3 +39,12 @@ def test_stage_filter_reaches_the_scan(spark):
 def test_ratings_scan_reads_only_the_line_columns(spark):
     text = plan_text(ratings.rating_value_counts(spark, folder("sf0.001")))
     assert "ReadSchema: struct<value:string>" in text
+
+
+def test_late_lines_window_over_ratings_is_chunked(spark):
+    text = plan_text(ratings.late_rating_lines(spark, folder("sf0.001")))
+    windows = [line for line in text.split("\n") if "Window [" in line and "(ts#" in line]
+    assert windows, text
+    for line in windows:
+        # The ratings are windowed per (file, chunk); only the small chunk table is windowed per file.
+        assert "_chunk" in line.split("windowspecdefinition(", 1)[1], line
