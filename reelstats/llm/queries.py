@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, decontamination, language_id, quality_rules, toxicity, warc
+from reelstats.llm import byte_bpe, decontamination, jaccard_join, language_id, quality_rules, toxicity, warc
 from reelstats.session import work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -73,3 +73,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     chain = toxicity.train(documents, _table(spark, folder, "labels"), ["quality", "toxic"])
     return toxicity.score(documents, chain).withColumn("toxic", F.col("p_toxic") >= 0.5)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each document's set of five-word runs and its group of near copies."""
+    return jaccard_join.link_documents(_table(spark, folder, "documents"))
