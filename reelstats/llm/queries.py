@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, decontamination, jaccard_join, language_id, quality_rules, toxicity, warc
+from reelstats.llm import byte_bpe, decontamination, jaccard_join, language_id, line_dedup, quality_rules, span_dedup, toxicity, warc
 from reelstats.session import work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -78,3 +78,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each document's set of five-word runs and its group of near copies."""
     return jaccard_join.link_documents(_table(spark, folder, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without lines that an earlier line says in nearly the same words."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of several sentences that an earlier document has."""
+    return span_dedup.remove_repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -68,6 +68,11 @@ class Words:
     codes: np.ndarray  # one per word
     bounds: np.ndarray  # words of row i: codes[bounds[i]:bounds[i + 1]]
     starts: list[np.ndarray] = field(default_factory=list)
+    # Where words begin and end in the bytes of the block, and where its texts do.
+    begins: np.ndarray | None = None
+    ends: np.ndarray | None = None
+    offsets: np.ndarray | None = None
+    raw: np.ndarray | None = None
 
     def rows(self) -> Iterator[tuple[int, np.ndarray]]:
         for i in range(self.n_rows):
@@ -116,7 +121,7 @@ def word_blocks(column: pa.Array, word_bytes: np.ndarray = SPACED, block_bytes:
         np.cumsum(_BYTE_CODES[LOWER[raw]] * up[: len(raw)], out=total[1:])
         codes = mix((total[ends] - total[starts]) * down[starts])
         cut = [mix((total[np.minimum(ends, starts + p)] - total[starts]) * down[starts] + np.uint64(p)) for p in prefixes]
-        yield Words(row, n, codes, np.searchsorted(starts, offsets, "left"), cut)
+        yield Words(row, n, codes, np.searchsorted(starts, offsets, "left"), cut, starts, ends, offsets, raw)
 
 
 _STEPS = np.random.Generator(np.random.PCG64(21)).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
