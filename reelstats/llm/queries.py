@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, decontamination, jaccard_join, language_id, line_dedup, quality_rules, span_dedup, toxicity, warc
+from reelstats.llm import byte_bpe, decontamination, interpolated_lm, jaccard_join, language_id, line_dedup, quality_rules, span_dedup, toxicity, warc
 from reelstats.session import work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +88,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of several sentences that an earlier document has."""
     return span_dedup.remove_repeated_spans(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model of nine in ten documents."""
+    documents = _table(spark, folder, "documents").withColumn("held_out", _held_out("doc_id", 10))
+    return interpolated_lm.score_texts(documents)
