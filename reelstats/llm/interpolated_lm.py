@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelstats.llm.text import mix, word_blocks
 from reelstats.session import work_path
 
-PACK_BYTES = 8 << 20
+PACK_BYTES = 4 << 20
 # Numbers of the end of a text, as a word, and of its start, as a first word.
 END, START = np.uint64(2), np.uint64(3)
 # The lowest bit of a code is 0 for words, and 1 for pairs and the start.
