@@ -17,8 +17,8 @@ The number of groups follows the size of the sets, so that a group holds few
 tokens of a set. A set is indexed for its own size class and, where a similar
 set can fall into the next one, for that too.
 
-Classes under one index key are first compared with the smallest of them only,
-which joins large groups of near copies without comparing all pairs. Then the
+Each class is first compared with one other, the smallest under a key, which
+joins large groups of near copies without comparing all pairs. Then the
 classes under a key that are still in different components are compared. Every
 candidate pair is verified on the full sets.
 """
@@ -196,14 +196,16 @@ def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: in
 
     fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     sizes = classes.select(F.col("class").alias("first"), F.col("n").alias("m"))
-    to_first = indexed.where("class <> first").select("class", "first", "n").distinct().join(sizes, "first").where(fits)
-    links = saved(verified(to_first.select(F.col("class").alias("a"), F.col("first").alias("b"))), "links")
+    # Each class meets the first class that it shares the most keys with.
+    met = indexed.where("class <> first").groupBy("class", "first").agg(F.count(F.lit(1)).alias("keys"), F.first("n").alias("n"))
+    closest = met.join(sizes, "first").where(fits).groupBy("class").agg(F.max_by("first", "keys").alias("first"))
+    links = saved(verified(closest.select(F.col("class").alias("a"), F.col("first").alias("b"))), "links")
     roots = connected_components(links)
 
-    # Pairs under a key that are in different components and not compared yet.
+    # Pairs under a key that are in different components.
     rooted = indexed.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rooted = saved(rooted.join(open_keys.select("key"), "key", "left_semi").where("class <> first"), "open-keys")
+    rooted = saved(rooted.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
     other = rooted.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
     across = rooted.join(other, "key").where("class < b and root <> other_root").where(fits)
     more = verified(across.select(F.col("class").alias("a"), "b").distinct())
