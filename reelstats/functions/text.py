@@ -12,11 +12,11 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 HEADER_PREFIXES = ("userId", "UserID", "movieId", "MovieID")
 
 # A finite decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # NaN and the infinities in the spellings number parsers accept, any case.
-NON_FINITE_NUMBER = r"^[+-]?(?i)(nan|inf|infinity)$"
+NON_FINITE_NUMBER = r"^[+-]?(?i)(nan|inf|infinity)\z"
 # An optional sign and digits.
-INTEGER_NUMBER = r"^[+-]?[0-9]+$"
+INTEGER_NUMBER = r"^[+-]?[0-9]+\z"
 # A word: a maximal run of characters other than space, tab, LF, CR and form feed.
 WORD = r"[^ \t\n\r\f]+"
 # White space for the fallback split of stage pairs: space, tab, LF, CR, FF, VT.

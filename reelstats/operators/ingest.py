@@ -86,7 +86,7 @@ def classify_rating_lines(lines: DataFrame, min_fields: int = 3) -> DataFrame:
         F.when(F.col("_ts").rlike(INTEGER_NUMBER), F.col("_ts").try_cast("bigint")).alias("ts"),
     )
     rating_text, rating, t = F.col("_rating"), F.col("rating"), F.col("_t")
-    non_finite = F.isnan(rating) | (F.abs(rating) == float("inf"))
+    non_finite = F.isnan(rating) | (F.abs(rating) == float("inf")) | rating.isNull()
     # The common case (a plain number) is decided by the fourth test with one
     # regex; the spelled-out NaN and infinities are only looked for after it.
     reason = _first_reason(

@@ -21,7 +21,7 @@ def report_movie_stats(stats_full: DataFrame, style: str = "long") -> DataFrame:
     ``long`` is a tab then ``AverageRating: X.XX (Total ratings: N)``;
     ``short`` is ``X.XX (N)``. A movie without ratings prints NaN.
     """
-    avg = mean_half_up("sum_exact", "n_ratings", empty="NaN")
+    avg = mean_half_up("sum_exact", "n_ratings", "avg_rating", empty="NaN")
     n = F.col("n_ratings").cast("string")
     if style == "long":
         value = F.concat(F.lit("\tAverageRating: "), avg, F.lit(" (Total ratings: "), n, F.lit(")"))
@@ -42,7 +42,7 @@ def report_top_movie(top_full: DataFrame, min_ratings: int = 5) -> DataFrame:
     sentence = F.concat(
         name,
         F.lit(" is the highest rated movie with an average rating of "),
-        mean_half_up("sum_exact", "n_ratings"),
+        mean_half_up("sum_exact", "n_ratings", "avg_rating"),
         F.lit(f" among movies with at least {min_ratings} ratings."),
     )
     summary = F.coalesce(F.col("s"), F.lit(f"No movie has at least {min_ratings} ratings."))
@@ -57,7 +57,7 @@ def report_top_movie(top_full: DataFrame, min_ratings: int = 5) -> DataFrame:
 
 def report_genres(genre_full: DataFrame) -> DataFrame:
     value = F.concat(
-        F.lit("Avg: "), mean_half_up("sum_exact", "n_ratings"),
+        F.lit("Avg: "), mean_half_up("sum_exact", "n_ratings", "avg_rating"),
         F.lit(" (Count: "), F.col("n_ratings").cast("string"), F.lit(")"),
     )
     return genre_full.select(F.col("genre").alias("key"), value.alias("value"))
@@ -65,8 +65,8 @@ def report_genres(genre_full: DataFrame) -> DataFrame:
 
 def report_gender(gender_full: DataFrame) -> DataFrame:
     value = F.concat(
-        F.lit("Male: "), mean_half_up("exact_m", "n_m"),
-        F.lit(", Female: "), mean_half_up("exact_f", "n_f"),
+        F.lit("Male: "), mean_half_up("exact_m", "n_m", "male_avg"),
+        F.lit(", Female: "), mean_half_up("exact_f", "n_f", "female_avg"),
     )
     return gender_full.select("movie_id", F.col("title").alias("key"), value.alias("value"))
 
@@ -76,5 +76,5 @@ def report_age_groups(age_full: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFra
     pieces = []
     for i, (label, name) in enumerate(band_columns(bounds).items()):
         band = name[4:]
-        pieces += [F.lit(("" if i == 0 else ", ") + f"{label}: "), mean_half_up(f"exact_{band}", f"n_{band}")]
+        pieces += [F.lit(("" if i == 0 else ", ") + f"{label}: "), mean_half_up(f"exact_{band}", f"n_{band}", name)]
     return age_full.select("movie_id", F.col("title").alias("key"), F.concat(*pieces).alias("value"))

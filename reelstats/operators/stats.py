@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions.bands import DEFAULT_AGE_BOUNDS, age_group, band_columns
-from reelstats.functions.numbers import exact
+from reelstats.functions.numbers import exact_mean, exact_sum, sum_of_sums
 from reelstats.functions.text import trim_control
 
 MOVIE_STATS_COLUMNS = ["movie_id", "title", "avg_rating", "n_ratings"]
@@ -40,7 +40,7 @@ def rating_totals(ratings: DataFrame, keys: list[str], rounded: bool = False) ->
     return ratings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(r).alias("sum_rating"),
-        F.sum(exact(r)).alias("sum_exact"),
+        exact_sum(r).alias("sum_exact"),
     )
 
 
@@ -56,9 +56,9 @@ def movie_rating_stats_full(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(
         "movie_id",
         F.coalesce(F.col("title"), F.lit("")).alias("title"),
-        _mean("sum_rating", "n_ratings").alias("avg_rating"),
+        F.when(F.col("n_ratings") > 0, exact_mean("sum_exact", "sum_rating", "n_ratings")).alias("avg_rating"),
         F.coalesce(F.col("n_ratings"), F.lit(0)).cast("bigint").alias("n_ratings"),
-        F.coalesce(F.col("sum_exact"), F.lit(0).cast("decimal(38,6)")).alias("sum_exact"),
+        "sum_exact",
     )
 
 
@@ -121,7 +121,7 @@ def genre_rating_stats_full(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(
             F.sum("sum_rating").alias("sum_rating"),
             F.sum("n_ratings").alias("n_ratings"),
-            F.sum("sum_exact").alias("sum_exact"),
+            sum_of_sums("sum_exact").alias("sum_exact"),
         )
         .select(
             "genre",
@@ -174,7 +174,7 @@ def _conditional_totals(cond: Column, suffix: str) -> list[Column]:
     return [
         F.count(F.when(cond, F.lit(1))).alias(f"n_{suffix}"),
         F.sum(F.when(cond, r)).alias(f"sum_{suffix}"),
-        F.sum(F.when(cond, exact(r))).alias(f"exact_{suffix}"),
+        exact_sum(F.when(cond, r)).alias(f"exact_{suffix}"),
     ]
 
 

@@ -66,7 +66,7 @@ def age_group_stats_from_pairs(pairs: DataFrame, movies: DataFrame) -> DataFrame
     ratings = split.select(
         "movie_id",
         F.col("rating_text").try_cast("double").alias("rating"),
-        F.col("age_text").try_cast("int").alias("age"),
+        F.col("age_text").try_cast("decimal(38,0)").alias("age"),
     ).where(F.col("age").isNotNull())
     band = age_group(F.col("age"))
     totals = ratings.groupBy("movie_id").agg(

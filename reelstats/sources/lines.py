@@ -26,57 +26,25 @@ LINE_TABLE_SCHEMAS = {
 
 
 def read_line_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """A Parquet line table, spread over the cores when it is small.
-
-    Parsing is per line and CPU-bound, and a small table is often a single
-    row group that one task would parse alone. A table of at least
-    ``SPREAD_MIN_BYTES`` but smaller than one split per core is therefore
-    hash-spread on its (file, line_no) identity. Larger tables already give
-    every core splits of their own and are read as they are, without a
-    shuffle. The decision needs only the stored size (one metadata call).
-    """
-    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    if "line_no" not in df.columns:
-        return df
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        size = _stored_bytes(spark, path)
-    except Exception:
-        # Sessions without a local JVM gateway read the table as it is.
-        return df
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
-    if SPREAD_MIN_BYTES <= size < cores * split_bytes:
-        df = df.repartition(cores, *[c for c in ("dir", "file", "line_no") if c in df.columns])
-    return df
-
-
-# Below this stored size a table is parsed fast enough by few tasks.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return fs.getContentSummary(hpath).getLength()
+    """A Parquet line table, read as it is stored."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Text files as (file, line_no, value); line_no is 1-based within each file.
 
+    ``file`` is the whole path, so files of the same name in two folders differ.
+
     Numbering works split by split. The position of a line inside its input
     split comes from ``monotonically_increasing_id`` (partition index and row
     index within the partition); a file scan splits the same listing the same
     way every time, so a recomputed partition gets the same positions. A small
     per-split table (line count and first position per split) gives each
     split its offset within its file via a running sum over the file's splits,
-    and is broadcast to number the lines where they are. The broadcast holds
-    one row per split, so its size follows from the input size; beyond
-    ``MAX_BROADCAST_SPLITS`` splits it is joined normally.
+    and is joined back. Spark broadcasts it if it is small.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     raw = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -87,31 +55,13 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     offsets = splits.select(
         "_path", "_split", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
     )
-    if _estimated_splits(spark, paths, raw) <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["_path", "_split"], "inner").select(
-        "file",
+        F.col("_path").alias("file"),
         (F.col("_pos") - F.col("_first") + F.col("_offset") + 1).alias("line_no"),
         "value",
     )
 
 
-# Split rows (about 100 bytes each) above which the offset table is not broadcast.
-MAX_BROADCAST_SPLITS = 2_000_000
-
-
-def _estimated_splits(spark: SparkSession, paths: list[str], raw: DataFrame) -> int:
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", str(128 << 20)).rstrip("b"))
-    files = raw.inputFiles()
-    size = 0
-    for p in paths:
-        try:
-            size += _stored_bytes(spark, p)
-        except Exception:
-            size += split_bytes * len(files)
-    return size // split_bytes + len(files)
-
-
 def load_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """A line table from Parquet (paths ending in .parquet) or from text files."""
     paths = [path] if isinstance(path, str) else list(path)
@@ -120,14 +70,6 @@ def load_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return read_text_lines(spark, paths)
 
 
-def union_shards(*shards: DataFrame) -> DataFrame:
-    """All rows of several line tables (or typed tables) of one kind, repeats kept."""
-    out = shards[0]
-    for shard in shards[1:]:
-        out = out.unionByName(shard)
-    return out
-
-
 def tables_in(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The line table ``name`` stored as ``<folder>/<name>.parquet``."""
     return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet", LINE_TABLE_SCHEMAS.get(name))

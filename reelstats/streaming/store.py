@@ -92,18 +92,14 @@ def commit(spark: SparkSession, table_path: str, parts: dict[str, DataFrame]) ->
     return version
 
 
-def _committed_attempt(spark: SparkSession, batch_folder: str) -> str | None:
-    for name in _children(spark, batch_folder, "attempt="):
-        if _exists(spark, f"{batch_folder}/{name}/_SUCCESS"):
-            return f"{batch_folder}/{name}"
-    return None
-
-
 def write_batch(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once, in a fresh attempt folder."""
+    """Write one micro-batch's rows in a fresh attempt folder.
+
+    A batch that is replayed after a crash is written again, since Spark needs it
+    to run for its state; readers take one attempt of each batch.
+    """
     folder = f"{root.rstrip('/')}/batch={batch_id}"
-    if _committed_attempt(spark, folder) is None:
-        df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:

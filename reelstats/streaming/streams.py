@@ -141,11 +141,12 @@ def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
 
 def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, ledger_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Files already ingested by an earlier batch are skipped, so a file
-        # offered twice (even under another path) is ingested once; within a
-        # batch, copies of one line collapse on (file, line_no).
-        seen = store.read_batches(spark, ledger_path, "file string", before=batch_id).select("file")
-        lines = batch.join(seen, "file", "left_anti").dropDuplicates(["file", "line_no"])
+        # Lines already ingested by an earlier batch are skipped, so a file
+        # offered twice (even under another path) is ingested once, and one whose
+        # lines arrive in several parts is ingested completely.
+        seen = store.read_batches(spark, ledger_path, "file string, line_no bigint", before=batch_id)
+        line = ["file", "line_no"]
+        lines = batch.dropDuplicates(line).join(seen.select(line), line, "left_anti")
         classified = ingest.classify_rating_lines(lines)
         kept = ingest.rows_where(classified, F.col("reason").isNull(), ingest.RATING_COLUMNS)
         rejects = ingest.rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "value", "reason"])
@@ -153,7 +154,7 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
         store.write_batch(spark, rejects, quarantine_path, batch_id)
         # The ledger is written last: a batch counts as ingested only once
         # its rows and rejects are in place.
-        store.write_batch(spark, lines.select("file").distinct(), ledger_path, batch_id)
+        store.write_batch(spark, lines.select(line), ledger_path, batch_id)
 
     return write
 

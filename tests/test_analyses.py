@@ -135,3 +135,12 @@ def test_custom_age_bounds(tables):
     assert df.columns == ["movie_id", "title", "avg_0_30", "avg_30_plus"]
     title, young, old = keyed(df)["9"]
     assert (title, young) == ("Alpha", 4.5) and old == pytest.approx(11 / 3)
+
+
+def test_equal_means_tie_whatever_the_order(spark):
+    # Made-up ratings: both movies have the same five, in another order.
+    stars = [3.46, 4.1, 2.7, 4.96, 3.3]
+    rows = [("10", r) for r in stars] + [("9", r) for r in sorted(stars)]
+    ratings = spark.createDataFrame(rows, "movie_id string, rating double").coalesce(1)
+    movies = spark.createDataFrame([("10", "A"), ("9", "B")], "movie_id string, title string")
+    assert [r.movie_id for r in stats.top_rated_movie(ratings, movies).collect()] == ["10"]

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelstats.functions.numbers import exact, mean_half_up
+from reelstats.functions.numbers import exact_sum, mean_half_up
 from reelstats.plans import reports as report_plans
 from tests.conftest import lines_of
 
@@ -12,14 +12,22 @@ MOVIES = "1, Crime Film, Crime\n2, Empty, Drama"
 RATINGS = "1, 1, 3.5, 1\n2, 1, 4.0, 2\n3, 1, 3.6, 3\n4, 1, 4.0, 4"
 
 
-def test_half_up_from_exact_mean(spark):
-    df = spark.createDataFrame([(3.5,), (4.0,), (3.6,), (4.0,)], "r double")
-    agg = df.agg(F.sum(exact(F.col("r"))).alias("s"), F.count("r").alias("n"))
-    assert agg.select(mean_half_up("s", "n")).first()[0] == "3.78"
-    neg = spark.createDataFrame([(-2.675,)], "r double").agg(F.sum(exact(F.col("r"))).alias("s"), F.count("r").alias("n"))
-    assert neg.select(mean_half_up("s", "n")).first()[0] == "-2.68"
-    empty = spark.createDataFrame([], "s decimal(38,6), n bigint").agg(F.sum("s").alias("s"), F.count("n").alias("n"))
-    assert empty.select(mean_half_up("s", "n", "NaN")).first()[0] == "NaN"
+@pytest.mark.parametrize("ratings, text", [
+    ([3.5, 4.0, 3.6, 4.0], "3.78"),
+    ([-2.675], "-2.68"),
+    ([4.0049999], "4.00"),
+    ([1e35, 3.0], "50000000000000000000000000000000000.00"),
+])
+def test_means_are_rounded_half_up_over_every_rating(spark, ratings, text):
+    df = spark.createDataFrame([(r,) for r in ratings], "r double")
+    agg = df.agg(exact_sum(F.col("r")).alias("s"), F.count("r").alias("n"), F.avg("r").alias("mean"))
+    assert agg.select(mean_half_up("s", "n", "mean")).first()[0] == text
+
+
+def test_mean_of_nothing(spark):
+    empty = spark.createDataFrame([], "s decimal(38,6), n bigint, mean double")
+    agg = empty.agg(F.sum("s").alias("s"), F.count("n").alias("n"), F.avg("mean").alias("mean"))
+    assert agg.select(mean_half_up("s", "n", "mean", "NaN")).first()[0] == "NaN"
 
 
 def _write_inputs(spark, base):

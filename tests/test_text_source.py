@@ -17,6 +17,6 @@ def test_line_numbers_across_splits(spark, scratch):
         rows = df.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    big = sorted((r["line_no"], r["value"]) for r in rows if r["file"] == "big.txt")
+    big = sorted((r["line_no"], r["value"]) for r in rows if r["file"].endswith("/big.txt"))
     assert big == [(i, f"line {i}") for i in range(1, n + 1)]
-    assert sorted((r["line_no"], r["value"]) for r in rows if r["file"] == "small.txt") == [(1, "a"), (2, "b")]
+    assert sorted((r["line_no"], r["value"]) for r in rows if r["file"].endswith("/small.txt")) == [(1, "a"), (2, "b")]
