@@ -19,8 +19,10 @@ set can fall into the next one, for that too.
 
 Each class is first compared with one other, the smallest under a key, which
 joins large groups of near copies without comparing all pairs. Then the
-classes under a key that are still in different components are compared. Every
-candidate pair is verified on the full sets.
+classes under a key that are still in different components are compared. Pairs
+whose parity sketches differ in more bits than similar sets could are dropped;
+every other one is verified on its full sets, made anew from the texts, which
+take less room than the sets.
 """
 
 from __future__ import annotations
@@ -55,6 +57,24 @@ def set_code(tokens: np.ndarray) -> int:
     return int(mix(both[:1] * np.uint64(3) + both[1:]).view(np.int64)[0])
 
 
+def parity_sketch(tokens: np.ndarray) -> bytes:
+    """One bit for each value of the low bits of a token: whether an odd number of tokens has it.
+
+    Each token that only one of two sets has flips one bit, so their sketches
+    never differ in more bits than the sets do in tokens.
+    """
+    size = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def sketch_distance(x: np.ndarray, y: np.ndarray) -> int:
+    """Bits in which two sketches (as bytes) differ; the longer one is folded to the other's length."""
+    x, y = sorted((x, y), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def frequent_tokens(documents: DataFrame, run_words: int = RUN_WORDS, most: int = MOST_FREQUENT) -> np.ndarray:
     """The tokens in the most documents, the most frequent last.
 
@@ -126,7 +146,7 @@ def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: in
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         path = work_path(spark, name)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return spark.read.parquet(path)
 
     often = frequent_tokens(documents, run_words)
@@ -135,14 +155,16 @@ def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: in
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(tokens), set_code(tokens)) for tokens in token_sets(batch.column(1), run_words)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s[0] for s in sets], pa.int64()), pa.array([s[1] for s in sets], pa.int64())],
-                names=["doc_id", "n", "class"])
+            sets = [(len(tokens), set_code(tokens), parity_sketch(tokens)) for tokens in token_sets(batch.column(2), run_words)]
+            made = [pa.array([s[i] for s in sets], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *made], names=["doc_id", "row", "n", "class", "sketch"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    members = saved(documents.mapInArrow(classify, f"doc_id {id_type}, n long, class long"), "token-set-classes")
-    classes = members.where("n > 2").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
+    # A code for each id and text: ids may repeat or be null, and copies of a text be many.
+    coded = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
+    members = saved(coded.mapInArrow(classify, f"doc_id {id_type}, row long, n long, class long, sketch binary"), "token-set-classes")
+    classes = members.where("n > 2").groupBy("class").agg(F.min("row").alias("row"), F.first("n").alias("n"))
+    sketches = members.join(classes.select("row"), "row", "left_semi").dropDuplicates(["row"]).select("class", "n", "sketch")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,32 +189,42 @@ def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: in
     shared = keys.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last")
     indexed = saved(keys.join(shared.select("key", "first"), "key").distinct(), "shared-keys")
 
-    # The sets of classes that share a key with another one.
-    wanted = classes.join(indexed.select("class").distinct(), "class", "left_semi").select("doc_id", "class")
+    # The texts of classes that share a key with another one.
+    wanted = classes.join(indexed.select("class").distinct(), "class", "left_semi").select("row", "class")
+    texts = saved(coded.select("row", "text").join(wanted, "row").dropDuplicates(["row"]).select("class", "text"), "shared-key-texts")
+    sketches = saved(sketches.join(indexed.select("class").distinct(), "class", "left_semi"), "sketches")
 
-    def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [tokens.tobytes() for tokens in token_sets(batch.column(1), run_words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["class", "tokens"])
-
-    texts = documents.join(wanted, "doc_id").select("class", "text")
-    sets = saved(texts.mapInArrow(collect_sets, "class long, tokens binary").dropDuplicates(["class"]), "token-sets")
+            total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            most = total + 2 * (-percent * total // (100 + percent))
+            found = [
+                sketch_distance(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                for x, y in zip(batch.column(4), batch.column(5))
+            ]
+            yield batch.select([0, 1]).filter(pa.array(np.array(found, np.int64) <= most))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            b = batch.column(1).to_numpy()
+            # Pairs come in order of b, whose set is made once.
+            new = np.concatenate([[True], b[1:] != b[:-1]])[: len(b)]
+            others = token_sets(batch.column(3).filter(pa.array(new)), run_words)
+            links = []
+            for is_new, x in zip(new, token_sets(batch.column(2), run_words)):
+                y = next(others) if is_new else y
+                both = np.concatenate([x, y])
+                both.sort(kind="stable")
+                common = int((both[1:] == both[:-1]).sum())
+                links.append(100 * common >= percent * (len(both) - common))
+            yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                links = []
-                for x, y in zip(batch.column(2), batch.column(3)):
-                    x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                    both = np.concatenate([x, y])
-                    both.sort(kind="stable")
-                    common = int((both[1:] == both[:-1]).sum())
-                    links.append(100 * common >= percent * (len(both) - common))
-                yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
-
-        left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("x"))
-        right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("y"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
+        left, right = sketches.toDF("a", "n", "x"), sketches.toDF("b", "m", "y")
+        near = pairs.join(left, "a").join(right, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(close, "a long, b long")
+        near = saved(near, "near-sets")
+        left, right = texts.toDF("a", "x"), texts.toDF("b", "y")
+        return near.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
     fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     sizes = classes.select(F.col("class").alias("first"), F.col("n").alias("m"))
