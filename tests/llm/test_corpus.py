@@ -4,11 +4,13 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelstats.llm import (
-    byte_bpe, decontamination, graph, interpolated_lm, jaccard_join, language_id, line_dedup, quality_rules, span_dedup, toxicity, warc,
+    byte_bpe, decontamination, graph, interpolated_lm, jaccard_join, language_id, line_dedup, quality_rules, span_dedup, text, toxicity, warc,
 )
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -44,6 +46,30 @@ def test_near_copies_match_a_comparison_of_all_pairs(documents):
     assert jaccard_join.link_documents(documents.limit(0)).count() == 0
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark):
+    rows = [(3, LONG + " end"), (3, " ".join(WORDS[200:260])), (4, LONG), (None, LONG + " x y"), (5, " ".join(WORDS[200:261]))]
+    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in found) == [(0, 58, 3), (3, 56, 3), (3, 57, 3), (4, 56, 3), (5, 57, 3)]
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    random = np.random.default_rng(1)
+    tokens = random.integers(0, 2**63, 3000, dtype=np.uint64)
+    for n, m, start in [(3, 4, 0), (60, 70, 5), (1000, 1100, 100), (1000, 2500, 900), (5, 5, 5)]:
+        x, y = tokens[:n], tokens[start: start + m]
+        sketches = [np.frombuffer(jaccard_join.parity_sketch(t), np.uint8) for t in (x, y)]
+        assert jaccard_join.sketch_distance(*sketches) <= len(set(x.tolist()) ^ set(y.tolist()))
+    assert jaccard_join.sketch_distance(*[np.frombuffer(jaccard_join.parity_sketch(tokens[:9]), np.uint8)] * 2) == 0
+
+
+def test_line_codes_take_the_majority_of_bits():
+    lines = ["a b c", "", " ".join(WORDS * 3), "x"]
+    found = [sim for _, _, part in line_dedup.line_codes(pa.array(lines)) for sim in part.tolist()]
+    for line, sim in zip(lines, found):
+        codes = [c for block in text.word_blocks(pa.array([line]), text.ALPHANUMERIC) for c in block.codes.tolist()]
+        assert sim == sum(1 << i for i in range(64) if 2 * sum(c >> i & 1 for c in codes) > len(codes))
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(tuple(r) for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
