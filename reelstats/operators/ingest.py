@@ -271,17 +271,18 @@ def ingest_quality_summary(rating_lines: DataFrame, movie_lines: DataFrame, user
     )
 
     def dimension(classified: DataFrame, key: str, source: str) -> DataFrame:
-        rejects = _dimension_rejects(classified, key).select("file", F.col("reason").alias("outcome"))
-        # Lines minus rejects are the winners: count all lines per file and
-        # subtract, instead of joining the winners back.
-        totals = classified.groupBy("file").agg(F.count(F.lit(1)).alias("n_all"))
-        rejected = rejects.groupBy("file", "outcome").agg(F.count(F.lit(1)).alias("n"))
-        kept = (
-            totals.join(rejected.groupBy("file").agg(F.sum("n").alias("n_rej")), "file", "left")
-            .select("file", F.lit("kept").alias("outcome"),
-                    (F.col("n_all") - F.coalesce(F.col("n_rej"), F.lit(0))).alias("n"))
-        )
-        return rejected.unionByName(kept).select(F.lit(source).alias("source"), "file", "outcome", "n")
+        # A valid line that is not the latest of its key is superseded, so counting
+        # all valid lines and the latest ones per file is enough: no line is joined.
+        outcome = F.coalesce("reason", F.lit("superseded")).alias("outcome")
+        lines = classified.groupBy("file", outcome).agg(F.count(F.lit(1)).alias("n"))
+        latest = valid_lines(classified).groupBy(key).agg(F.max(F.struct(*LINE_ID)).alias("_latest"))
+        kept = latest.groupBy(F.col("_latest.file").alias("file")).agg(F.count(F.lit(1)).alias("n"))
+        moved = kept.select("file", F.inline(F.array(
+            F.struct(F.lit("kept").alias("outcome"), F.col("n")),
+            F.struct(F.lit("superseded").alias("outcome"), (-F.col("n")).alias("n")),
+        )))
+        counts = lines.unionByName(moved).groupBy("file", "outcome").agg(F.sum("n").alias("n"))
+        return counts.select(F.lit(source).alias("source"), "file", "outcome", "n")
 
     rating_counts = ratings.groupBy("source", "file", "outcome").agg(F.count(F.lit(1)).alias("n"))
     out = (

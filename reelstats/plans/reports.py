@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import ingest, reports, stats, words
 from reelstats.plans.tables import LineTables
-from reelstats.session import ensure_checkpoint_dir, work_path
+from reelstats.session import work_path
 from reelstats.sources.lines import load_lines
-from reelstats.sources.reports import write_report
+from reelstats.sources.reports import check_output, write_report
 
 
 def _top_full(stats_full: DataFrame, min_ratings: int) -> DataFrame:
@@ -50,16 +51,9 @@ def report_age_groups(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- whole jobs
 #
 # Each job takes input paths (Parquet line tables or text files) and an output
-# folder, runs as one Spark plan with no intermediate stage output, writes
-# key<TAB>value lines in order and returns the rows it wrote. The rows are
-# checkpointed once so the written text and the returned frame agree.
-
-def _write_and_return(spark: SparkSession, rows: DataFrame, output_path: str, order_by: list, mode: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    write_report(rows, output_path, order_by, mode)
-    return rows
-
+# folder, refuses a folder it may not write before any work, writes
+# key<TAB>value lines in order and returns the rows it wrote as a plan over its
+# inputs. Nothing else is left behind.
 
 def run_movie_rating_report(
     spark: SparkSession, ratings_path, movies_path, output_path: str, min_ratings: int = 5
@@ -68,12 +62,12 @@ def run_movie_rating_report(
 
     Refuses to overwrite an existing output folder.
     """
-    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
+    check_output(spark, output_path)
+    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path, numbered=False))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
-    # The per-movie statistics feed both the movie lines and the summary;
-    # checkpointing them (one row per movie) parses the ratings only once.
-    ensure_checkpoint_dir(spark)
-    full = stats.movie_rating_stats_full(ratings, movies).checkpoint(eager=True)
+    # The per-movie statistics feed both the movie lines and the summary; kept
+    # while the report is written (one row per movie), they parse the ratings once.
+    full = stats.movie_rating_stats_full(ratings, movies).persist(StorageLevel.MEMORY_AND_DISK)
     movie_rows = reports.report_movie_stats(full, "long").select(
         F.lit("movie").alias("section"), F.col("movie_id").alias("sort_key"), "key", "value"
     )
@@ -81,7 +75,11 @@ def run_movie_rating_report(
         F.lit("summary").alias("section"), F.col("pos").cast("string").alias("sort_key"), "key", "value"
     )
     rows = movie_rows.unionByName(summary)
-    return _write_and_return(spark, rows, output_path, ["section", "sort_key"], "errorifexists")
+    try:
+        write_report(rows, output_path, ["section", "sort_key"])
+    finally:
+        full.unpersist()
+    return rows
 
 
 def run_genre_rating_report(
@@ -92,44 +90,51 @@ def run_genre_rating_report(
     ``mode="overwrite"`` replaces an existing output folder; it must be asked
     for, the default refuses one.
     """
-    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
+    check_output(spark, output_path, mode)
+    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path, numbered=False))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
     rows = reports.report_genres(stats.genre_rating_stats_full(ratings, movies)).select(
         F.col("key").alias("sort_key"), "key", "value"
     )
-    return _write_and_return(spark, rows, output_path, ["sort_key"], mode)
+    write_report(rows, output_path, ["sort_key"], mode)
+    return rows
 
 
 def run_gender_rating_report(
     spark: SparkSession, ratings_path, users_path, movies_path, output_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Male and female averages per movie in movie_id order (``mode`` as for the genre report)."""
-    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
+    check_output(spark, output_path, mode)
+    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path, numbered=False))
     users = ingest.ingest_users(load_lines(spark, users_path))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
     full = stats.movie_ratings_by_gender_full(ratings, users, movies)
     rows = reports.report_gender(full).select(F.col("movie_id").alias("sort_key"), "key", "value")
-    return _write_and_return(spark, rows, output_path, ["sort_key"], mode)
+    write_report(rows, output_path, ["sort_key"], mode)
+    return rows
 
 
 def run_age_group_rating_report(
     spark: SparkSession, ratings_path, movies_path, users_path, output_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
     """Four age-band averages per catalogue movie in movie_id order (``mode`` as for the genre report)."""
-    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path))
+    check_output(spark, output_path, mode)
+    ratings = ingest.ingest_ratings(load_lines(spark, ratings_path, numbered=False))
     movies = ingest.ingest_movies(load_lines(spark, movies_path))
     users = ingest.ingest_users(load_lines(spark, users_path))
     full = stats.movie_ratings_by_age_group_full(ratings, users, movies)
     rows = reports.report_age_groups(full).select(F.col("movie_id").alias("sort_key"), "key", "value")
-    return _write_and_return(spark, rows, output_path, ["sort_key"], mode)
+    write_report(rows, output_path, ["sort_key"], mode)
+    return rows
 
 
 def run_word_count(spark: SparkSession, text_path, output_path: str) -> DataFrame:
     """word<TAB>count lines in byte order of word; refuses an existing output folder."""
-    counts = words.word_count(load_lines(spark, text_path))
+    check_output(spark, output_path)
+    counts = words.word_count(load_lines(spark, text_path, numbered=False))
     rows = counts.select("word", "n", F.col("word").alias("key"), F.col("n").cast("string").alias("value"))
-    written = _write_and_return(spark, rows, output_path, ["word"], "errorifexists")
-    return written.select("word", "n")
+    write_report(rows, output_path, ["word"])
+    return counts
 
 
 def _line_path(folder: str, name: str) -> str:
@@ -146,21 +151,21 @@ def movie_rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def genre_rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_genre_rating_report(
         spark, _line_path(folder, "rating_lines"), _line_path(folder, "movie_lines"),
-        work_path(spark, "genre_rating_report"),
+        work_path(spark, "genre_rating_report"), mode="overwrite",
     )
 
 
 def gender_rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_gender_rating_report(
         spark, _line_path(folder, "rating_lines"), _line_path(folder, "user_lines"),
-        _line_path(folder, "movie_lines"), work_path(spark, "gender_rating_report"),
+        _line_path(folder, "movie_lines"), work_path(spark, "gender_rating_report"), mode="overwrite",
     )
 
 
 def age_group_rating_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_age_group_rating_report(
         spark, _line_path(folder, "rating_lines"), _line_path(folder, "movie_lines"),
-        _line_path(folder, "user_lines"), work_path(spark, "age_group_rating_report"),
+        _line_path(folder, "user_lines"), work_path(spark, "age_group_rating_report"), mode="overwrite",
     )
 
 

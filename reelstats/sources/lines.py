@@ -30,9 +30,12 @@ def read_line_table(spark: SparkSession, path: str, schema: str | None = None) -
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool = True) -> DataFrame:
     """Text files as (file, line_no, value); line_no is 1-based within each file.
 
+    Numbering reads the files twice. Where the order of lines doesn't matter,
+    ``numbered=False`` leaves ``line_no`` null and reads them once.
+
     ``file`` is the whole path, so files of the same name in two folders differ.
 
     Numbering works split by split. The position of a line inside its input
@@ -44,6 +47,10 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     and is joined back. Spark broadcasts it if it is small.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if not numbered:
+        return spark.read.text(paths).select(
+            F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"), "value"
+        )
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
@@ -62,12 +69,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def load_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """A line table from Parquet (paths ending in .parquet) or from text files."""
+def load_lines(spark: SparkSession, path: str | list[str], numbered: bool = True) -> DataFrame:
+    """A line table from Parquet (paths ending in .parquet) or from text files (``numbered`` or not)."""
     paths = [path] if isinstance(path, str) else list(path)
     if all(p.rstrip("/").endswith(".parquet") for p in paths):
         return spark.read.parquet(*paths)
-    return read_text_lines(spark, paths)
+    return read_text_lines(spark, paths, numbered)
 
 
 def tables_in(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -48,3 +48,11 @@ def test_late_lines_window_over_ratings_is_chunked(spark):
     for line in windows:
         # The ratings are windowed per (file, chunk); only the small chunk table is windowed per file.
         assert "_chunk" in line.split("windowspecdefinition(", 1)[1], line
+
+
+def test_quality_summary_reads_each_table_twice_at_most(spark):
+    text = plan_text(quality.ingest_quality_summary(spark, folder("sf0.001")))
+    initial = text.split("== Initial Plan ==")[-1]
+    for table in ("rating_lines", "movie_lines", "user_lines"):
+        assert 1 <= sum("FileScan" in line and table in line for line in initial.split("\n")) <= 2
+    assert "Join" not in initial

@@ -1,4 +1,5 @@
 import os
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +85,33 @@ def test_report_from_text_files(spark, scratch):
     out = os.path.join(scratch, "text_out")
     report_plans.run_movie_rating_report(spark, ratings_dir, os.path.join(scratch, "movies.txt"), out)
     assert _read_text(out)[0] == "Crime Film: \t\tAverageRating: 3.78 (Total ratings: 4)"
+
+
+# Made-up users, one for each age band.
+USERS = "1, M, 17\n2, F, 18\n3, F, 40\n4, M, 70"
+
+
+def test_demographic_and_word_jobs_write_ordered_lines_and_leave_nothing_else(spark, scratch):
+    _write_inputs(spark, scratch)
+    lines_of(spark, USERS, file="u.txt").write.parquet(os.path.join(scratch, "user_lines.parquet"))
+    lines_of(spark, "b a b\n\nC b", file="t.txt").write.parquet(os.path.join(scratch, "text_lines.parquet"))
+    ratings, movies, users, text = (os.path.join(scratch, f"{n}_lines.parquet") for n in ("rating", "movie", "user", "text"))
+    checkpoints = urlparse(spark.sparkContext.getCheckpointDir()).path
+    before = sorted(os.listdir(checkpoints))
+    outputs = [os.path.join(scratch, n) for n in ("gender", "ages", "words")]
+    jobs = [
+        lambda: report_plans.run_gender_rating_report(spark, ratings, users, movies, outputs[0]),
+        lambda: report_plans.run_age_group_rating_report(spark, ratings, movies, users, outputs[1]),
+        lambda: report_plans.run_word_count(spark, text, outputs[2]),
+    ]
+    for job, output in zip(jobs, outputs):
+        rows = job()
+        written = _read_text(output)
+        if "key" in rows.columns:
+            assert written == [f"{r.key}\t{r.value}" for r in rows.orderBy("sort_key").collect()]
+        with pytest.raises(FileExistsError):
+            job()
+    assert _read_text(outputs[0])[0].startswith("Crime Film")
+    assert _read_text(outputs[1])[0].startswith("Crime Film")
+    assert _read_text(outputs[2]) == ["C\t1", "a\t1", "b\t3"]
+    assert sorted(os.listdir(checkpoints)) == before
