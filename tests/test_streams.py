@@ -1,7 +1,9 @@
 """Streams and merges over files that land while the jobs stop and restart."""
 
 import os
+import shutil
 
+import pytest
 
 from reelstats.operators import ingest
 from reelstats.streaming import streams, upserts
@@ -76,3 +78,51 @@ def test_catalogue_upsert_later_line_wins_in_any_order(spark, scratch):
     upserts.upsert_movie_lines(spark, table, new)
     got = sorted(tuple(r) for r in upserts.read_catalogue(spark, table).collect())
     assert got == sorted(tuple(r) for r in ingest.ingest_movies(old.unionByName(new)).collect())
+
+
+def _without_last_commit(checkpoint):
+    """A copy of a checkpoint as a crash leaves it between a batch's output and its commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = str(max(int(n) for n in os.listdir(commits) if n.isdigit()))
+
+    def last_commit(folder, names):
+        return [last, f".{last}.crc"] if folder == commits else []
+
+    return shutil.copytree(checkpoint, checkpoint + "-crashed", ignore=last_commit)
+
+
+@pytest.mark.parametrize("total", ["movies", "genres", "words"])
+def test_running_totals_survive_a_crash_before_the_commit(spark, scratch, total):
+    landing, ckpt, out = (os.path.join(scratch, d) for d in ("landing", "ckpt", "out"))
+    movies = ingest.ingest_movies(lines_of(spark, "10, Ten, Drama\n11, Eleven, Drama|Crime", file="m.txt"))
+
+    def run(checkpoint):
+        if total == "movies":
+            _run(streams.start_movie_rating_stats_stream(spark, landing + "/*", checkpoint, out))
+            return {r.movie_id: r.n_ratings for r in streams.read_movie_rating_stats(spark, out).collect()}
+        if total == "genres":
+            _run(streams.start_genre_rating_stats_stream(spark, landing + "/*", movies, checkpoint, out))
+            return {r.genre: r.n_ratings for r in streams.read_genre_rating_stats(spark, out).collect()}
+        _run(streams.start_word_count_stream(spark, landing + "/*", checkpoint, out))
+        return {r.word: r.n for r in streams.read_word_count(spark, out).where("word in ('10,', '5,12,4.5,5', 'bad')").collect()}
+
+    for frame, name in zip(_files(spark), ("r_0", "r_1")):
+        _land(frame, landing, name)
+    want = {"movies": {"10": 3, "11": 1, "12": 2}, "genres": {"Drama": 4, "Crime": 1}, "words": {"10,": 2, "5,12,4.5,5": 2, "bad": 1}}[total]
+    assert run(ckpt) == want
+    assert run(_without_last_commit(ckpt)) == want
+
+
+@pytest.mark.parametrize("per_batch", [1, 10])
+def test_ingest_takes_all_lines_of_a_file_landed_in_parts(spark, scratch, per_batch):
+    lines, _ = _files(spark)
+    landing, ckpt, table, quarantine, ledger = (
+        os.path.join(scratch, d) for d in ("landing", "ckpt", "table", "quarantine", "ledger")
+    )
+    for part in ("line_no <= 2", "line_no > 2", "line_no > 1"):
+        _land(lines.where(part), landing, part.replace(" ", ""))
+    _run(streams.start_rating_ingest_stream(
+        spark, landing + "/*", ckpt, table, quarantine, ledger, max_files_per_trigger=per_batch))
+    got = sorted(tuple(r) for r in streams.read_rating_table(spark, table).collect())
+    assert got == sorted(tuple(r) for r in ingest.ingest_ratings(lines).collect())
+    assert [r.line_no for r in streams.read_quarantine(spark, quarantine).collect()] == [3]
