@@ -62,12 +62,18 @@ def test_sketches_never_differ_more_than_their_sets():
     assert jaccard_join.sketch_distance(*[np.frombuffer(jaccard_join.parity_sketch(tokens[:9]), np.uint8)] * 2) == 0
 
 
-def test_line_codes_take_the_majority_of_bits():
-    lines = ["a b c", "", " ".join(WORDS * 3), "x"]
-    found = [sim for _, _, part in line_dedup.line_codes(pa.array(lines)) for sim in part.tolist()]
-    for line, sim in zip(lines, found):
-        codes = [c for block in text.word_blocks(pa.array([line]), text.ALPHANUMERIC) for c in block.codes.tolist()]
-        assert sim == sum(1 << i for i in range(64) if 2 * sum(c >> i & 1 for c in codes) > len(codes))
+def test_lines_with_some_changed_words_are_repeats(spark):
+    # Made-up lines of 6 to 90 words, each with a copy in which up to one word in ten is another.
+    random = np.random.default_rng(3)
+    lines = []
+    for n in [6, 8, 10, 12, 13, 15, 20, 27, 27, 27, 40, 60, 90] * 4:
+        words = ["".join(random.choice(list("abcdefghij"), random.integers(3, 10))) for _ in range(n)]
+        words[0] = words[0][:3]
+        copy = ["uvw", *words[1:]] if n < 10 else [w[::-1] if i % 10 == 9 else w for i, w in enumerate(words)]
+        lines.append((" ".join(words), " ".join(copy)))
+    rows = [(i, pair[0]) for i, pair in enumerate(lines)] + [(1000 + i, pair[1]) for i, pair in enumerate(lines)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed_lines} == set(range(1000, 1000 + len(lines)))
 
 
 def test_components_of_a_path_and_a_star(spark):
