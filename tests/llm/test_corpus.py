@@ -76,6 +76,14 @@ def test_lines_with_some_changed_words_are_repeats(spark):
     assert {r.doc_id for r in found if r.n_removed_lines} == set(range(1000, 1000 + len(lines)))
 
 
+def test_short_lines_and_lines_without_spaces_are_repeats(spark):
+    # The third line is made up; its copy has one other character.
+    line = "这是一个没有空格的很长的句子用来检查重复的行是否会被删除"
+    rows = [(1, f"Menu\nread more\n{line}\n--"), (2, f"menu\nRead more!\n{line}\n--"), (3, f"own\n{line.replace('检', '测')}\nread on")]
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "--", 3: "own\nread on"}
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(tuple(r) for r in graph.connected_components(spark.createDataFrame(links, "a long, b long")).collect())
