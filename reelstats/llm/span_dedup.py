@@ -1,7 +1,8 @@
 """Remove passages that repeat across documents, sentence by sentence.
 
 A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or with its
-line; longer ones are cut after every sixteen words. Every run of three
+line. Long ones are cut at words chosen by their hash, so that the cuts of a
+passage fall alike wherever it begins in a sentence. Every run of three
 consecutive sentences is a span, compared by its words with A-Z lower-cased.
 The first occurrence of a span, by document and position, stays. Sentences
 inside any other occurrence are removed.
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +25,8 @@ from reelstats.session import work_path
 SPAN_SENTENCES = 3
 # A span with fewer words is too common to be a copy.
 MIN_WORDS = 10
-LONGEST_SENTENCE = 16
+# In a sentence, each run of so many words is cut before its word with the lowest hash.
+CUT_WORDS = 8
 
 
 def sentence_starts(block: Words) -> np.ndarray:
@@ -37,9 +40,12 @@ def sentence_starts(block: Words) -> np.ndarray:
     first[1:] = closing
     first[block.bounds[:-1]] = True
     first = first[:-1]
-    starts = np.flatnonzero(first)
-    place = np.arange(len(first)) - np.repeat(starts, np.diff(np.append(starts, len(first))))
-    return np.flatnonzero(place % LONGEST_SENTENCE == 0)
+    if len(first) >= CUT_WORDS:
+        lowest = np.arange(len(first) - CUT_WORDS + 1)
+        lowest += sliding_window_view(mix(block.codes), CUT_WORDS).argmin(axis=1)
+        sentence = np.cumsum(first)
+        first[lowest[sentence[: len(lowest)] == sentence[CUT_WORDS - 1:]]] = True
+    return np.flatnonzero(first)
 
 
 def spans(block: Words, length: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -167,6 +167,14 @@ def test_repeated_lines_and_passages(spark):
     assert [found[i].text for i in range(1, 5)] == [rows[0][1], "Before it. After it.", None, ""]
 
 
+def test_passages_that_begin_in_mid_sentence(spark):
+    passage = " ".join(WORDS[100:180])
+    rows = [(0, f"{passage} end")] + [(n, " ".join([*WORDS[200: 200 + n], passage, f"end{n}"])) for n in range(1, 17)]
+    found = span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: len(set(r.text.split()) & set(WORDS[100:180])) for r in found}
+    assert left.pop(0) == 80 and max(left.values()) <= 24
+
+
 def test_language_model_counts_and_prefers_known_pairs(spark):
     rows = [(i, False, "the cat sat") for i in range(20)] + [(50, True, "the cat sat"), (51, True, "sat cat the"), (52, True, None)]
     found = {r.doc_id: r for r in interpolated_lm.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()}
