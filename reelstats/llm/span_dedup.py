@@ -3,9 +3,10 @@
 A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or with its
 line. Long ones are cut at words chosen by their hash, so that the cuts of a
 passage fall alike wherever it begins in a sentence. Every run of three
-consecutive sentences is a span, compared by its words with A-Z lower-cased.
-The first occurrence of a span, by document and position, stays. Sentences
-inside any other occurrence are removed.
+consecutive sentences is a span, compared by its words with A-Z lower-cased. One
+with few words is extended by the sentences after it, and also by those before
+it, until it has enough. The first occurrence of a span, by document and
+position, stays. Sentences inside any other occurrence are removed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from reelstats.llm.text import Words, mix, word_blocks
 from reelstats.session import work_path
 
 SPAN_SENTENCES = 3
-# A span with fewer words is too common to be a copy.
+# Fewer words are too common to be a copy.
 MIN_WORDS = 10
 # In a sentence, each run of so many words is cut before its word with the lowest hash.
 CUT_WORDS = 8
@@ -48,14 +49,24 @@ def sentence_starts(block: Words) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def spans(block: Words, length: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, number of the first sentence in the text and code of every span of a block."""
-    starts = sentence_starts(block)
-    ends = np.append(starts[1:], len(block.codes))[length - 1:]
-    begins = starts[: len(ends)]
+def spans(block: Words, length: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, numbers of the first sentence and of the one after the last in the text, and code of every span of a block."""
+    edges = np.append(sentence_starts(block), len(block.codes))
+    n = len(edges) - 1
+    # Each sentence begins a span, and ends one if the sentences up to it are short.
+    first = np.arange(n)
+    after = np.maximum(first + length, np.searchsorted(edges, edges[:-1] + min_words))
+    last = np.arange(length, n + 1)
+    last = last[edges[last] - edges[last - length] < min_words]
+    before = np.searchsorted(edges, edges[last] - min_words, "right") - 1
+    first, after = np.concatenate([first, before]), np.concatenate([after, last])
+    inside = (first >= 0) & (after <= n)
+    first, after = first[inside], after[inside]
+    begins, ends = edges[first], edges[after]
     text = np.searchsorted(block.bounds, begins, "right") - 1
-    sentence = np.arange(len(begins)) - np.searchsorted(starts, block.bounds)[text]
-    whole = (ends <= block.bounds[text + 1]) & (ends - begins >= min_words)
+    whole = ends <= block.bounds[text + 1]
+    text, first, after, begins, ends = (x[whole] for x in (text, first, after, begins, ends))
+    start = np.searchsorted(edges, block.bounds)[text]
     # Sums of codes weighted by powers of an odd number, moved to start at the first word.
     base = 0xD1342543DE82EF95
     powers = np.full(len(block.codes) + 1, base, np.uint64)
@@ -64,7 +75,7 @@ def spans(block: Words, length: int = SPAN_SENTENCES, min_words: int = MIN_WORDS
     powers, back = np.multiply.accumulate(powers), np.multiply.accumulate(back)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(block.codes * powers[:-1])])
     code = mix((total[ends] - total[begins]) * back[begins])
-    return text[whole], sentence[whole], code[whole]
+    return text, first - start, after - start, code
 
 
 def remove_repeated_spans(documents: DataFrame, length: int = SPAN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -80,17 +91,22 @@ def remove_repeated_spans(documents: DataFrame, length: int = SPAN_SENTENCES, mi
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(1)):
-                text, sentence, code = spans(block, length, min_words)
+                text, sentence, after, code = spans(block, length, min_words)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(text + block.first_row)), pa.array(sentence.astype(np.int32)), pa.array(code.view(np.int64)),
-                ], names=["doc_id", "sentence", "code"])
+                    batch.column(0).take(pa.array(text + block.first_row)), pa.array(sentence.astype(np.int32)),
+                    pa.array(after.astype(np.int32)), pa.array(code.view(np.int64)),
+                ], names=["doc_id", "sentence", "after", "code"])
 
-    found = documents.select("doc_id", "text").mapInArrow(find, f"doc_id {id_type}, sentence int, code long")
+    found = documents.select("doc_id", "text").mapInArrow(find, f"doc_id {id_type}, sentence int, after int, code long")
     place = F.struct("doc_id", "sentence")
-    repeated = found.groupBy("code").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("code", "first")
-    removed = found.join(repeated, "code").where(place != F.col("first"))
+    first = F.struct("first.doc_id", "first.sentence")
+    repeated = found.groupBy("code").agg(F.min(F.struct("doc_id", "sentence", "after")).alias("first"), F.max(place).alias("last"))
+    removed = found.join(repeated.where(first != F.col("last")).select("code", "first"), "code").where(place != first)
+    # An occurrence that overlaps the first one leaves it whole.
+    begin = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("sentence", "first.after")).otherwise(F.col("sentence"))
+    removed = removed.select("doc_id", begin.cast("long").alias("begin"), "after").where("begin < after")
     path = work_path(spark, "repeated-spans")
-    removed.groupBy("doc_id").agg(F.collect_set("sentence").alias("_spans")).write.parquet(path)
+    removed.groupBy("doc_id").agg(F.collect_set(F.shiftleft("begin", 32) + F.col("after")).alias("_spans")).write.parquet(path)
 
     made = ("n_sentences", "n_removed")
     kept = [f for f in documents.schema.fields if f.name.lower() not in made]
@@ -107,7 +123,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = SPAN_SENTENCES, mi
                     own = starts[firsts[i]: firsts[i + 1]]
                     lost = np.zeros(len(own), bool)
                     for s in batch.column(len(names))[block.first_row + i].as_py() or ():
-                        lost[s: s + length] = True
+                        lost[s >> 32: s & 0xFFFFFFFF] = True
                     data = block.raw[block.offsets[i]: block.offsets[i + 1]].tobytes()
                     if lost.any():
                         edges = [*(block.begins[own] - block.offsets[i]).tolist(), len(data)]

@@ -175,6 +175,13 @@ def test_passages_that_begin_in_mid_sentence(spark):
     assert left.pop(0) == 80 and max(left.values()) <= 24
 
 
+def test_passages_of_short_lines(spark):
+    passage = "\n".join(WORDS[:30])
+    rows = [(1, f"{passage}\nx"), (2, f"y\n{passage}\nz"), (3, "\n".join(["ha"] * 12)), (4, "w1\nw2\nw3")]
+    found = {r.doc_id: r.text.split() for r in span_dedup.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1].split(), 2: ["y", "z"], 3: ["ha"] * 10, 4: ["w1", "w2", "w3"]}
+
+
 def test_language_model_counts_and_prefers_known_pairs(spark):
     rows = [(i, False, "the cat sat") for i in range(20)] + [(50, True, "the cat sat"), (51, True, "sat cat the"), (52, True, None)]
     found = {r.doc_id: r for r in interpolated_lm.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()}
