@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.llm import byte_bpe, decontamination, interpolated_lm, jaccard_join, language_id, line_dedup, quality_rules, span_dedup, toxicity, warc
+from reelstats.llm import (
+    byte_bpe, decontamination, fill_in_middle, interpolated_lm, jaccard_join, language_id, line_dedup, periodic_runs, quality_rules, span_dedup,
+    toxicity, warc,
+)
 from reelstats.session import work_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +97,29 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is to a language model of nine in ten documents."""
     documents = _table(spark, folder, "documents").withColumn("held_out", _held_out("doc_id", 10))
     return interpolated_lm.score_texts(documents)
+
+
+def run_summary(documents: DataFrame) -> DataFrame:
+    """Of each document: number and digest of its runs of repeated words, the strongest run, and the digest of the text without repetitions."""
+    found = periodic_runs.collapse_repetitions(documents.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    strongest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length"))))
+    found = found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), strongest.alias("best"),
+        F.sha2(F.concat_ws("", F.transform(lines, lambda line: F.concat(line, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    start, period, length = -F.col("best.col2"), -F.col("best.col3"), F.col("best.length")
+    return found.select(
+        "doc_id", "n_runs", start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * best.length div -best.col3").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore("example", "form"), 256).alias("restored_sha256"),
+    )

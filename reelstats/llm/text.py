@@ -19,6 +19,7 @@ BLOCK_BYTES = 1 << 21
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"): ord("Z") + 1] += 32
+EXACT = np.arange(256, dtype=np.uint8)
 
 _codes = np.arange(256)
 # Words between white space: anything but U+0020 and U+0009 to U+000D.
@@ -98,11 +99,12 @@ def byte_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
 
 
 def word_blocks(column: pa.Array, word_bytes: np.ndarray = SPACED, block_bytes: int = BLOCK_BYTES,
-                prefixes: tuple[int, ...] = ()) -> Iterator[Words]:
+                prefixes: tuple[int, ...] = (), fold: np.ndarray = LOWER) -> Iterator[Words]:
     """The words of a text column, block by block; null and empty texts have none.
 
     For each length in ``prefixes``, ``starts`` has the codes of the words cut
-    to that many bytes.
+    to that many bytes. ``fold`` maps the bytes before words are compared; with
+    ``EXACT``, case counts.
     """
     for row, offsets, raw in byte_blocks(column, block_bytes):
         n = len(offsets) - 1
@@ -118,7 +120,7 @@ def word_blocks(column: pa.Array, word_bytes: np.ndarray = SPACED, block_bytes:
         starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here)
         up, down = _powers_to(len(raw))
         total = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[LOWER[raw]] * up[: len(raw)], out=total[1:])
+        np.cumsum(_BYTE_CODES[fold[raw]] * up[: len(raw)], out=total[1:])
         codes = mix((total[ends] - total[starts]) * down[starts])
         cut = [mix((total[np.minimum(ends, starts + p)] - total[starts]) * down[starts] + np.uint64(p)) for p in prefixes]
         yield Words(row, n, codes, np.searchsorted(starts, offsets, "left"), cut, starts, ends, offsets, raw)
