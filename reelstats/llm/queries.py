@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.llm import (
-    byte_bpe, decontamination, fill_in_middle, interpolated_lm, jaccard_join, language_id, line_dedup, periodic_runs, quality_rules, span_dedup,
+    byte_bpe, chat_tree, decontamination, fill_in_middle, interpolated_lm, jaccard_join, language_id, line_dedup, periodic_runs, quality_rules, span_dedup,
     toxicity, warc,
 )
 from reelstats.session import work_path
@@ -123,3 +123,17 @@ def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("example", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restore("example", "form"), 256).alias("restored_sha256"),
     )
+
+
+def conversation_summary(conversations: DataFrame) -> DataFrame:
+    """Write conversations as training sequences, and give digests of each one as read back from them."""
+    spark = conversations.sparkSession
+    folder = work_path(spark, "chat-sequences")
+    chat_tree.write_sequences(conversations, folder)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    found = chat_tree.read_conversations(spark, folder).select(
+        "code", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars",
+    )
+    members = spark.read.parquet(f"{folder}/members")
+    return members.join(found, "code").select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
