@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal type for exact rating sums.
-EXACT_SUM_TYPE = "decimal(38,6)"
+EXACT_SUM_TYPE = "decimal(18,6)"
 
 
 def exact_sum(col: Column) -> Column:

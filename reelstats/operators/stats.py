@@ -51,7 +51,10 @@ def movie_rating_stats_full(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     on movie_id, and so is the catalogue after its one-row-per-id step, so the
     join adds no exchange of the ratings.
     """
-    totals = rating_totals(ratings, ["movie_id"], rounded=True)
+    return movie_stats_from_totals(rating_totals(ratings, ["movie_id"], rounded=True), movies)
+
+
+def movie_stats_from_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
     joined = totals.join(movies.select("movie_id", "title"), "movie_id", "full")
     return joined.select(
         "movie_id",
@@ -114,7 +117,10 @@ def genre_rating_stats_full(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Ratings are first reduced to per-movie totals, then joined to the genre
     entries, so only one row per (movie, entry) reaches the genre shuffle.
     """
-    per_movie = rating_totals(ratings, ["movie_id"])
+    return genre_stats_from_totals(rating_totals(ratings, ["movie_id"]), movies)
+
+
+def genre_stats_from_totals(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
     pairs = per_movie.join(movie_genres(movies), "movie_id", "inner")
     return (
         pairs.groupBy("genre")
@@ -200,8 +206,11 @@ def lookup_titles(df: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def movie_ratings_by_gender_full(ratings, users, movies) -> DataFrame:
-    totals = lookup_titles(movie_gender_totals(ratings, users), movies)
-    return totals.select(
+    return gender_stats_from_totals(movie_gender_totals(ratings, users), movies)
+
+
+def gender_stats_from_totals(totals: DataFrame, movies: DataFrame) -> DataFrame:
+    return lookup_titles(totals, movies).select(
         "movie_id", "title",
         F.coalesce(_mean("sum_m", "n_m"), F.lit(0.0)).alias("male_avg"),
         F.coalesce(_mean("sum_f", "n_f"), F.lit(0.0)).alias("female_avg"),
@@ -257,7 +266,10 @@ def movie_ratings_by_age_group_full(ratings, users, movies, bounds=DEFAULT_AGE_B
     Also carries each band's count (``n_<band>``) and exact sum
     (``exact_<band>``) for the reports.
     """
-    totals = movie_age_band_totals(ratings, users, bounds)
+    return age_stats_from_totals(movie_age_band_totals(ratings, users, bounds), movies, bounds)
+
+
+def age_stats_from_totals(totals: DataFrame, movies: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
     joined = movies.select("movie_id", "title").join(totals, "movie_id", "left")
     names = list(band_columns(bounds).values())
     cols = ["movie_id", "title"]
@@ -276,6 +288,24 @@ def movie_ratings_by_age_group(ratings, users, movies, bounds=DEFAULT_AGE_BOUNDS
     )
 
 
+def movie_profiles(ratings: DataFrame, users: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
+    """One row per rated movie with the totals that every per-movie and per-genre result needs.
+
+    The ratings are read and shuffled once. ``n_known`` counts those by known
+    users; ``rounded_sum`` and ``rounded_exact`` are sums of ratings rounded to
+    two decimals.
+    """
+    known = users.select("user_id", F.upper("gender").alias("gender"), age_group(F.col("age"), bounds).alias("band"), F.lit(True).alias("known"))
+    joined = ratings.select("user_id", "movie_id", "rating").join(known, "user_id", "left")
+    rating, rounded = F.col("rating"), F.round("rating", 2)
+    by_gender = [c for v in GENDERS for c in _conditional_totals(F.col("gender") == v, v.lower())]
+    by_band = [c for label, name in band_columns(bounds).items() for c in _conditional_totals(F.col("band") == label, name[4:])]
+    return joined.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.count("known").alias("n_known"), F.sum(rating).alias("sum_rating"),
+        exact_sum(rating).alias("sum_exact"), F.sum(rounded).alias("rounded_sum"), exact_sum(rounded).alias("rounded_exact"), *by_gender, *by_band,
+    )
+
+
 def user_age_groups(users: DataFrame, bounds=DEFAULT_AGE_BOUNDS) -> DataFrame:
     return users.select("user_id", "age", age_group(F.col("age"), bounds).alias("age_group"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.operators import stats
+from reelstats.operators import raters, stats, tastes
 from reelstats.plans.tables import LineTables
 from reelstats.session import work_path
 
@@ -167,3 +167,19 @@ def monthly_rating_activity(spark: SparkSession, folder: str) -> DataFrame:
 def late_rating_lines(spark: SparkSession, folder: str, max_delay_days: float = 7.0) -> DataFrame:
     """Ratings more than a week older than both neighbouring lines of their file."""
     return stats.late_rating_lines(LineTables(spark, folder).ratings(), max_delay_days)
+
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Raters by month of first rating, and how many of them rated in each later month."""
+    return raters.rater_retention(LineTables(spark, folder).ratings())
+
+
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rater's spells of activity, parted by pauses of more than 30 days."""
+    return raters.rating_sessions(LineTables(spark, folder).ratings())
+
+
+def rater_adjusted_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie scores corrected for how generous or harsh their raters are."""
+    t = LineTables(spark, folder)
+    return tastes.rater_adjusted_movie_scores(t.ratings(), t.movies())

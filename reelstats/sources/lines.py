@@ -30,13 +30,14 @@ def read_line_table(spark: SparkSession, path: str, schema: str | None = None) -
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool = True) -> DataFrame:
+def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool = True, below: bool = False) -> DataFrame:
     """Text files as (file, line_no, value); line_no is 1-based within each file.
 
     Numbering reads the files twice. Where the order of lines doesn't matter,
     ``numbered=False`` leaves ``line_no`` null and reads them once.
 
     ``file`` is the whole path, so files of the same name in two folders differ.
+    With ``below``, files in folders at any depth are read too.
 
     Numbering works split by split. The position of a line inside its input
     split comes from ``monotonically_increasing_id`` (partition index and row
@@ -47,11 +48,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], numbered: bool
     and is joined back. Spark broadcasts it if it is small.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    reader = spark.read.option("recursiveFileLookup", below)
     if not numbered:
-        return spark.read.text(paths).select(
+        return reader.text(paths).select(
             F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"), "value"
         )
-    raw = spark.read.text(paths).select(
+    raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -80,3 +82,20 @@ def load_lines(spark: SparkSession, path: str | list[str], numbered: bool = True
 def tables_in(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The line table ``name`` stored as ``<folder>/<name>.parquet``."""
     return read_line_table(spark, f"{folder.rstrip('/')}/{name}.parquet", LINE_TABLE_SCHEMAS.get(name))
+
+
+def read_text_folder(spark: SparkSession, root: str, numbered: bool = True) -> DataFrame:
+    """The lines of every text file below ``root``, with ``file`` as the path from there.
+
+    Lines end at LF, CR or CRLF; a byte order mark at the start of a file is
+    dropped, and an empty file has no lines.
+    """
+    lines = read_text_lines(spark, root, numbered, below=True)
+    # Paths come as URIs, in which a plus sign is one.
+    path = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    return lines.withColumn("file", F.substring_index(path, f"/{root.strip('/').rsplit('/', 1)[-1]}/", -1))
+
+
+def lines_of_kind(lines: DataFrame, kind: str) -> DataFrame:
+    """The lines of files that lie directly in a folder of this name."""
+    return lines.where(F.element_at(F.split(F.concat(F.lit("/"), F.col("file")), "/"), -2) == kind)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over arriving line files.
 
-Arriving files are line tables in Parquet (``file``, ``line_no``, ``value``),
+Except for ``start_text_totals_stream``, which reads plain text, arriving files are line tables in Parquet (``file``, ``line_no``, ``value``),
 one file per source file. ``max_files_per_trigger`` bounds each micro-batch
 (one file by default; raise it for large backlogs). The file source takes
 files oldest first, keeping the listing order among equal modification times;
@@ -20,10 +20,11 @@ batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelstats.functions.text import words as word_array
 from reelstats.operators import ingest, stats, words
 from reelstats.session import ensure_checkpoint_dir
 from reelstats.streaming import store
@@ -110,14 +111,56 @@ def start_word_count_stream(
     return _start(agg, checkpoint_path, output_path, available_now, None)
 
 
-def latest_rows(spark: SparkSession, output_path: str, key: str, schema: str) -> DataFrame:
+def text_totals_stream(lines: DataFrame, movies: DataFrame) -> DataFrame:
+    """Running totals per movie, genre and word over lines of text files of all kinds.
+
+    ``lines`` has file, line_no and value, and is read once for all three. A line
+    of a ratings file counts for its movie and, once for each entry, for the
+    genres that the static catalogue ``movies`` gives it; a line of a notes file
+    counts for its words. Other files count for nothing.
+    """
+    kind = F.element_at(F.split("file", "/"), -2)
+    genres = stats.movie_genres(movies).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    rated = ingest.classify_rating_lines(lines.where(kind.isin("ratings", "notes")))
+    rating = F.when((kind == "ratings") & F.col("reason").isNull(), F.col("rating"))
+    rated = rated.select(F.when(rating.isNotNull(), F.col("movie_id")).alias("movie_id"), rating.alias("rating"), F.when(kind == "notes", F.col("value")).alias("note"))
+
+    def entry(total_of: str, key: Column) -> Column:
+        return F.struct(F.lit(total_of).alias("total_of"), key.alias("key"))
+
+    entries = F.concat(
+        F.when(F.col("movie_id").isNotNull(), F.array(entry("movie", F.col("movie_id")))).otherwise(F.array()),
+        F.coalesce(F.transform("genres", lambda genre: entry("genre", genre)), F.array()),
+        F.coalesce(F.transform(word_array(F.col("note")), lambda word: entry("word", word)), F.array()),
+    )
+    found = rated.join(genres, "movie_id", "left").select("rating", F.explode(entries).alias("entry"))
+    return found.groupBy("entry.total_of", "entry.key").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sum_rating"))
+
+
+def start_text_totals_stream(
+    spark, root, movies, checkpoint_path, output_path, available_now=True, max_files_per_trigger=1
+):
+    """Keep totals per movie, genre and word over text files that arrive below ``root``.
+
+    The folder directly above a file tells its kind, as for the reports from text files.
+    """
+    _use_rocksdb_state(spark)
+    ensure_checkpoint_dir(spark)
+    catalogue = movies.select("movie_id", "genres").checkpoint(eager=True)
+    files = spark.readStream.option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files_per_trigger).text(root)
+    lines = files.select(F.col("_metadata.file_path").alias("file"), F.lit(None).cast("bigint").alias("line_no"), "value")
+    return _start(text_totals_stream(lines, catalogue), checkpoint_path, output_path, available_now, None)
+
+
+def latest_rows(spark: SparkSession, output_path: str, keys: str | list[str], schema: str) -> DataFrame:
     """Current value of each key: the row from the latest batch that updated it."""
+    keys = [keys] if isinstance(keys, str) else keys
     updates = store.read_batches(spark, output_path, schema)
-    attrs = [c for c in updates.columns if c not in (key, "batch")]
+    attrs = [c for c in updates.columns if c not in (*keys, "batch")]
     return (
-        updates.groupBy(key)
+        updates.groupBy(*keys)
         .agg(F.max_by(F.struct(*attrs), F.col("batch")).alias("_v"))
-        .select(key, *[F.col(f"_v.{a}").alias(a) for a in attrs])
+        .select(*keys, *[F.col(f"_v.{a}").alias(a) for a in attrs])
     )
 
 
@@ -137,6 +180,11 @@ def read_word_count(spark: SparkSession, output_path: str) -> DataFrame:
     return latest_rows(spark, output_path, "word", "word string, n bigint")
 
 
+def read_text_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    rows = latest_rows(spark, output_path, ["total_of", "key"], "total_of string, key string, n bigint, sum_rating double")
+    return rows.select("total_of", "key", "n", (F.col("sum_rating") / F.col("n")).alias("avg_rating"))
+
+
 # ------------------------------------------------------ incremental ingest
 
 def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, ledger_path: str):
