@@ -63,3 +63,34 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return rated.join(days, ["user_id", "day"]).groupBy("user_id", F.col("session").alias("start_ts")).agg(
         F.max("end_ts").alias("end_ts"), F.sum("n").alias("n_ratings"), F.count_distinct("movie_id").alias("n_movies")
     )
+
+
+def _earlier(rated: DataFrame, key: str, prefix: str) -> DataFrame:
+    """For each value of ``key`` and moment: number and mean of its ratings before that moment.
+
+    Running sums are taken over the moments of a day and over days, so that a
+    key with very many ratings is not one sequence.
+    """
+    moments = rated.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    moments = moments.withColumn("day", F.expr(f"ts div {DAY}"))
+
+    def running(within: list[str], order: str, suffix: str) -> list[Column]:
+        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_{suffix}") for c in ("n", "total")]
+
+    days = moments.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    days = days.select(key, "day", *running([key], "day", "days"))
+    inside = moments.select(key, "day", "ts", *running([key, "day"], "ts", "today"))
+    n, total = F.col("n_days") + F.col("n_today"), F.col("total_days") + F.col("total_today")
+    return inside.join(days, [key, "day"]).select(
+        key, "ts", n.cast("bigint").alias(f"{prefix}_n"), F.when(n > 0, total / n).alias(f"{prefix}_avg"))
+
+
+def rating_history_features(ratings: DataFrame) -> DataFrame:
+    """Each dated rating of half a star to five, with what was known before about its user and movie.
+
+    Only ratings with a smaller timestamp count as known, wherever their lines stand.
+    """
+    rated = ratings.where(F.col("ts").isNotNull() & F.col("rating").between(0.5, 5.0))
+    found = rated.join(_earlier(rated, "user_id", "user"), ["user_id", "ts"]).join(_earlier(rated, "movie_id", "movie"), ["movie_id", "ts"])
+    return found.select("file", "line_no", "user_id", "movie_id", "rating", "ts", "user_n", "user_avg", "movie_n", "movie_avg")

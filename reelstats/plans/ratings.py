@@ -183,3 +183,10 @@ def rater_adjusted_movie_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Movie scores corrected for how generous or harsh their raters are."""
     t = LineTables(spark, folder)
     return tastes.rater_adjusted_movie_scores(t.ratings(), t.movies())
+
+
+def rating_history_features(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """Write each rating with what earlier ratings say about its user and movie, as a table."""
+    path = output_path or work_path(spark, "rating_history_features")
+    raters.rating_history_features(LineTables(spark, folder).ratings()).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

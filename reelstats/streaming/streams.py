@@ -64,6 +64,12 @@ def _start(agg: DataFrame, checkpoint_path: str, output_path: str, available_now
     return writer.start()
 
 
+def start_totals(spark: SparkSession, totals: DataFrame, checkpoint_path: str, output_path: str, available_now: bool = True) -> StreamingQuery:
+    """Write the rows that each batch of a stateful stream changes."""
+    _use_rocksdb_state(spark)
+    return _start(totals, checkpoint_path, output_path, available_now, None)
+
+
 def movie_totals_stream(lines: DataFrame) -> DataFrame:
     """Running count and sum per movie over a stream of rating lines."""
     ratings = ingest.ingest_ratings(lines)
