@@ -140,7 +140,8 @@ def train(documents: DataFrame, labels: DataFrame, categories: list[str], per_cl
     complete = labels.dropna(subset=["doc_id", *categories]).dropDuplicates(["doc_id"])
     complete = complete.select("doc_id", F.array(*[F.col(c).cast("int") for c in categories]).alias("wanted"))
     chosen = sample_per_class(complete, "wanted", per_class)
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "wanted", "text")
+    # The examples number at most ``per_class`` for each combination of labels, so that no text is shuffled.
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "wanted", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
