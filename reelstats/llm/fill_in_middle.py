@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.text import SPACED, byte_blocks
+from reelstats.llm.text import SPACED, byte_blocks, unused_name
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
@@ -137,7 +137,8 @@ def fill_in_middle(documents: DataFrame, key: str = "doc_id", seed: int = 1, rat
                 columns[-1] = columns[-1].cast(pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns[4:], *columns], names=[f.name for f in [*kept, *made]])
 
-    drawn = documents.select("text", a.alias("_a"), b.alias("_b"), form.alias("_form"), *[F.col(f"`{f.name}`") for f in kept])
+    names = [unused_name(name, documents.columns) for name in ("first", "second", "drawn_form")]
+    drawn = documents.select("text", *[c.alias(n) for c, n in zip((a, b, form), names)], *[F.col(f"`{f.name}`") for f in kept])
     return drawn.mapInArrow(run, T.StructType([*kept, *made]))
 
 

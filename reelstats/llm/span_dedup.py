@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.text import Words, mix, word_blocks
+from reelstats.llm.text import Words, mix, unused_name, word_blocks
 from reelstats.session import work_path
 
 SPAN_SENTENCES = 3
@@ -97,7 +97,9 @@ def remove_repeated_spans(documents: DataFrame, length: int = SPAN_SENTENCES, mi
                     pa.array(after.astype(np.int32)), pa.array(code.view(np.int64)),
                 ], names=["doc_id", "sentence", "after", "code"])
 
-    found = documents.select("doc_id", "text").mapInArrow(find, f"doc_id {id_type}, sentence int, after int, code long")
+    found = documents.select("doc_id", "text").mapInArrow(find, f"doc_id {id_type}, sentence int not null, after int not null, code long not null")
+    # One shuffle serves both the search for repeated codes and the join with them.
+    found = found.repartition("code")
     place = F.struct("doc_id", "sentence")
     first = F.struct("first.doc_id", "first.sentence")
     repeated = found.groupBy("code").agg(F.min(F.struct("doc_id", "sentence", "after")).alias("first"), F.max(place).alias("last"))
@@ -106,7 +108,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = SPAN_SENTENCES, mi
     begin = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("sentence", "first.after")).otherwise(F.col("sentence"))
     removed = removed.select("doc_id", begin.cast("long").alias("begin"), "after").where("begin < after")
     path = work_path(spark, "repeated-spans")
-    removed.groupBy("doc_id").agg(F.collect_set(F.shiftleft("begin", 32) + F.col("after")).alias("_spans")).write.parquet(path)
+    removed.groupBy("doc_id").agg(F.collect_set(F.shiftleft("begin", 32) + F.col("after")).alias("spans")).write.parquet(path)
 
     made = ("n_sentences", "n_removed")
     kept = [f for f in documents.schema.fields if f.name.lower() not in made]
@@ -136,6 +138,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = SPAN_SENTENCES, mi
             columns[at] = pa.array(text.to_pylist(), pa.string(), mask=np.asarray(batch.column(at).is_null())) if batch.column(at).null_count else text
             yield pa.RecordBatch.from_arrays(columns, names=[*names, *made])
 
-    joined = documents.select([F.col(f"`{n}`") for n in names]).join(spark.read.parquet(path), "doc_id", "left")
+    repeated = spark.read.parquet(path).alias("repeated")
+    joined = documents.alias("given").join(repeated, F.col("given.doc_id") == F.col("repeated.doc_id"), "left")
     schema = T.StructType([*kept, *[T.StructField(name, T.LongType()) for name in made]])
-    return joined.select(*[F.col(f"`{n}`") for n in names], "_spans").mapInArrow(cut, schema)
+    return joined.select(*[F.col(f"given.`{n}`") for n in names], F.col("repeated.spans").alias(unused_name("spans", names))).mapInArrow(cut, schema)

@@ -187,3 +187,27 @@ def test_language_model_counts_and_prefers_known_pairs(spark):
     found = {r.doc_id: r for r in interpolated_lm.score_texts(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()}
     assert found[50].train_tokens == 80 and found[52].n_tokens == 1
     assert found[50].score > found[51].score and found[50].base_score == pytest.approx(found[51].base_score)
+
+
+@pytest.mark.parametrize("remove", [line_dedup.remove_repeated_lines, span_dedup.remove_repeated_spans])
+def test_removal_keeps_columns_of_any_name(spark, remove):
+    line = " ".join(WORDS[:40])
+    rows = [(1, line, "a", 1), (2, line, "b", 2), (3, None, "c", 3), (None, "", "d", 4)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, spans string, removed int")
+    found = {r.removed: (r.doc_id, r.text, r.spans) for r in remove(documents).collect()}
+    assert found == {1: (1, line, "a"), 2: (2, "", "b"), 3: (3, None, "c"), 4: (None, "", "d")}
+    assert remove(documents.limit(0)).count() == 0
+
+
+def test_few_edits_are_never_fewer_than_the_edit_distance(spark):
+    # Made-up lines with words that are changed, left out or added.
+    random = np.random.default_rng(8)
+    rows = []
+    for _ in range(300):
+        words = [f"w{k}" for k in random.integers(0, 30, random.integers(1, 25))]
+        other = [w if random.random() > 0.1 else random.choice(["", "x", f"{w} new"]) for w in words if random.random() > 0.05]
+        rows.append((" ".join(words), " ".join(other)))
+    distances = [r.d for r in spark.createDataFrame(rows, "x string, y string").coalesce(1).select(F.levenshtein("x", "y").alias("d")).collect()]
+    assert all(line_dedup.edits_at_most(x, y) >= d for (x, y), d in zip(rows, distances))
+    pairs = pa.RecordBatch.from_pylist([{"a": i, "b": i, "x": x, "y": y, "most": d} for i, ((x, y), d) in enumerate(zip(rows, distances))])
+    assert sum(part.num_rows for part in line_dedup._sifted([pairs])) == len(rows)

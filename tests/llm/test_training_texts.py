@@ -77,9 +77,9 @@ TEXTS = [
 
 @pytest.mark.parametrize("unit", ["character", "word"])
 def test_fill_in_middle_restores_every_text(spark, unit):
-    documents = spark.createDataFrame([(i, t, "own", 1) for i, t in TEXTS], "doc_id long, text string, Form string, other int")
+    documents = spark.createDataFrame([(i, t, "own", 1) for i, t in TEXTS], "doc_id long, text string, Form string, first int")
     made = fill_in_middle.fill_in_middle(documents, unit=unit)
-    assert made.columns == ["doc_id", "other", "n_units", "form", "prefix_chars", "middle_chars", "example"]
+    assert made.columns == ["doc_id", "first", "n_units", "form", "prefix_chars", "middle_chars", "example"]
     rows = made.select("*", fill_in_middle.restore("example", "form").alias("text")).collect()
     assert sorted((str(r.doc_id), r.text) for r in rows) == sorted((str(i), t or "") for i, t in TEXTS)
     assert {r.form for r in rows} == {"plain", "psm", "spm"}
