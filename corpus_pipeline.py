@@ -19,33 +19,36 @@ from reelstats.session import work_path
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters and correct ``lang`` of the others."""
+    """Drop documents without text or letters, and name the language of those that lack one."""
     found = language_id.identify(docs, language_id.train(docs)).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that an earlier document has; documents that are left without a word go."""
+    """Remove lines that an earlier document has; documents that are left without a word go, null texts too."""
     cleaned = line_dedup.remove_repeated_lines(docs).where(F.col("text").rlike(r"[^\x09-\x0D ]"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Empty and null texts are no copies and stay.
+    """
     groups = jaccard_join.link_documents(docs)
     others = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are contaminated with benchmark text."""
+    """Drop documents that are contaminated with benchmark text. Null texts stay."""
     benchmark = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
     found = decontamination.find_benchmark_passages(docs, benchmark)
     return decontamination.with_contamination(found).where(~F.col("contaminated")).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text, and whether they decode to the same bytes."""
+    """Token ids of each text, and whether they decode to the same bytes. A null text has no tokens."""
     ranks = byte_bpe.load_ranks(spark, f"{os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
     digest = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
     encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", digest, "text"), ranks)

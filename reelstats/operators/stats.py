@@ -499,6 +499,11 @@ def monthly_rating_activity(ratings: DataFrame) -> DataFrame:
 CHUNK_LINES = 100_000
 
 
+def _seconds(later: Column, earlier: Column) -> Column:
+    """The difference of two timestamps, as a double since it may be too large for a whole number."""
+    return later.cast("double") - earlier.cast("double")
+
+
 def late_rating_lines(ratings: DataFrame, max_delay_days: float = 7.0, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Ratings more than ``max_delay_days`` older than both neighbouring lines of their file.
 
@@ -535,10 +540,10 @@ def late_rating_lines(ratings: DataFrame, max_delay_days: float = 7.0, chunk_lin
     out = joined.select(
         "file", "line_no", "user_id", "movie_id", "ts",
         prev_ts.alias("prev_ts"), next_ts.alias("next_ts"),
-        ((F.least(prev_ts, next_ts) - F.col("ts")) / 86400.0).alias("delay_days"),
+        (_seconds(F.least(prev_ts, next_ts), F.col("ts")) / 86400.0).alias("delay_days"),
     )
     limit = max_delay_days * 86400.0
-    late = F.coalesce(F.col("prev_ts") - F.col("ts") > limit, F.lit(True)) & F.coalesce(
-        F.col("next_ts") - F.col("ts") > limit, F.lit(True)
+    late = F.coalesce(_seconds(F.col("prev_ts"), F.col("ts")) > limit, F.lit(True)) & F.coalesce(
+        _seconds(F.col("next_ts"), F.col("ts")) > limit, F.lit(True)
     ) & (F.col("prev_ts").isNotNull() | F.col("next_ts").isNotNull())
     return out.where(late)

@@ -8,9 +8,8 @@ current, and the next merge takes a number no folder has used yet. Old
 versions are kept for the owner of the table to expire.
 
 Batch tables: output of stream micro-batch ``n`` goes to
-``batch=<n>/attempt=<uuid>``. A batch already committed by an earlier attempt
-is not written again, and readers take one committed attempt per batch, so a
-batch replayed after a failure is counted once.
+``batch=<n>/attempt=<uuid>``. A batch replayed after a failure is written again,
+and readers take one committed attempt per batch, so it is counted once.
 """
 
 from __future__ import annotations

@@ -20,6 +20,7 @@ batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstats.functions.text import words as word_array
 from reelstats.operators import ingest, stats, words
 from reelstats.session import ensure_checkpoint_dir
-from reelstats.streaming import store
+from reelstats.streaming import ledger, store
 
 from reelstats.sources.lines import LINE_SCHEMA
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -198,9 +199,9 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
         # Lines already ingested by an earlier batch are skipped, so a file
         # offered twice (even under another path) is ingested once, and one whose
         # lines arrive in several parts is ingested completely.
-        seen = store.read_batches(spark, ledger_path, "file string, line_no bigint", before=batch_id)
-        line = ["file", "line_no"]
-        lines = batch.dropDuplicates(line).join(seen.select(line), line, "left_anti")
+        seen = store.read_batches(spark, ledger_path, ledger.LEDGER_SCHEMA, before=batch_id)
+        # Kept for the three writes below, which would else repeat the search.
+        lines = ledger.new_lines(batch.dropDuplicates(["file", "line_no"]), seen).persist(StorageLevel.MEMORY_AND_DISK)
         classified = ingest.classify_rating_lines(lines)
         kept = ingest.rows_where(classified, F.col("reason").isNull(), ingest.RATING_COLUMNS)
         rejects = ingest.rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "value", "reason"])
@@ -208,7 +209,8 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
         store.write_batch(spark, rejects, quarantine_path, batch_id)
         # The ledger is written last: a batch counts as ingested only once
         # its rows and rejects are in place.
-        store.write_batch(spark, lines.select(line), ledger_path, batch_id)
+        store.write_batch(spark, ledger.taken_lines(lines), ledger_path, batch_id)
+        lines.unpersist()
 
     return write
 

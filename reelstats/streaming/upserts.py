@@ -1,7 +1,8 @@
 """Merge new batches of line files into stored tables.
 
 * Movie totals: per-movie count and sum, increased by each batch. A ledger of
-  the file names already merged makes re-applying a batch a no-op.
+  the lines already merged makes re-applying a batch a no-op, and lets a file
+  arrive in parts.
 * Movie catalogue and user directory: upserts by id. Every stored row keeps
   the (file, line_no) of the line it came from and a merge keeps the greatest
   one per id, so the later line wins whatever order batches arrive in, and a
@@ -15,10 +16,9 @@ from pyspark.sql import functions as F
 
 from reelstats.operators import ingest
 from reelstats.session import ensure_checkpoint_dir
-from reelstats.streaming import store
+from reelstats.streaming import ledger, store
 
 TOTALS_SCHEMA = "movie_id string, n_ratings bigint, sum_rating double"
-APPLIED_SCHEMA = "file string"
 MOVIE_STORE_SCHEMA = "movie_id string, title string, genres string, file string, line_no bigint"
 USER_STORE_SCHEMA = "user_id string, gender string, age int, file string, line_no bigint"
 
@@ -26,17 +26,16 @@ USER_STORE_SCHEMA = "user_id string, gender string, age int, file string, line_n
 def merge_movie_totals(spark: SparkSession, table_path: str, batch_lines: DataFrame) -> int | None:
     """Add a batch of rating files to the stored per-movie totals.
 
-    Files already in the ledger are skipped. Returns the new version, or None
-    when the batch held no new file.
+    Lines already in the ledger are skipped. Returns the new version, or None
+    when the batch held no new line.
     """
-    applied = store.read_part(spark, table_path, "applied", APPLIED_SCHEMA)
-    batch_files = batch_lines.select("file").distinct()
-    new_files = batch_files.join(applied, "file", "left_anti")
-    if new_files.isEmpty():
-        return None
+    applied = store.read_part(spark, table_path, "applied", ledger.LEDGER_SCHEMA)
+    lines = ledger.new_lines(batch_lines, applied)
     ensure_checkpoint_dir(spark)
-    new_files = new_files.checkpoint(eager=True)
-    ratings = ingest.ingest_ratings(batch_lines.join(new_files, "file", "left_semi"))
+    taken = ledger.taken_lines(lines).checkpoint(eager=True)
+    if taken.isEmpty():
+        return None
+    ratings = ingest.ingest_ratings(lines)
     delta = ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_new"), F.sum("rating").alias("sum_new")
     )
@@ -46,7 +45,7 @@ def merge_movie_totals(spark: SparkSession, table_path: str, batch_lines: DataFr
         (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("n_new", F.lit(0))).cast("bigint").alias("n_ratings"),
         (F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("sum_new", F.lit(0.0))).alias("sum_rating"),
     )
-    return store.commit(spark, table_path, {"totals": merged, "applied": applied.unionByName(new_files)})
+    return store.commit(spark, table_path, {"totals": merged, "applied": applied.unionByName(taken)})
 
 
 def read_movie_totals(spark: SparkSession, table_path: str) -> DataFrame:
