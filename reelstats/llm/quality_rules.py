@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs keep false rejections under a stated risk.
 
-Every document gets plain measures of its text. A rule rejects a document whose
-measure lies above a cutoff. Cutoffs come from labelled documents: for each rule
-and stratum, the strictest cutoff is taken for which an exact binomial test shows
-that at most ``risk`` of the good documents are rejected. The tests of all rules,
-strata and cutoffs together are wrong with a probability of at most ``error``
-(each gets an equal share of it). A stratum with too few labelled good documents
-to show this gets no cutoff, and the rule rejects nothing there.
+Every document gets plain measures of its text. A document is rejected if any of
+them lies above the cutoff of its stratum. Cutoffs come from labelled documents:
+they are tried from loose to strict, and an exact binomial test has to show of
+each that all rules together reject at most ``risk`` of the good documents. At
+the first cutoff that fails, the one before it is taken. Since no cutoff is tried
+after a failure, only the strata have to share the probability ``error`` of any
+mistake. A stratum needs at least log(error / strata) / log(1 - risk) labelled
+good documents to get a cutoff, 436 with four strata; with fewer, the rules
+reject nothing there.
 
 Everything is built from native expressions.
 """
@@ -24,17 +26,17 @@ SPACE_RUN = r"[\x09-\x0D ]+"
 SPACES = " \t\n\x0b\f\r"
 SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
-RISK = 0.005
+RISK = 0.01
 ERROR = 0.05
 
-# What each rule measures, in hundredths; a document over the cutoff is rejected.
+# What each rule measures, in hundredths, and the cutoffs from loose to strict.
 RULES = {
     "symbols_per_word": "100 * n_symbols / n_words",
     "exclamations_per_word": "100 * n_exclamations / n_words",
     "capitals_per_character": "100 * n_capitals / word_chars",
     "repeated_words": "100 * n_repeat_words / n_words",
 }
-CUTOFFS = (5, 10, 15, 20, 30, 40, 50, 60, 75, 90)
+CUTOFFS = (90, 75, 60, 50, 40, 30, 20, 15, 10, 5)
 
 
 def measures(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -122,24 +124,26 @@ def binomial_tail(k: Column, n: Column, risk: float) -> Column:
     return F.when(k >= n * F.lit(risk), F.lit(1.0)).otherwise(F.exp(top) * total)
 
 
+def _over(cutoff: Column) -> Column:
+    """Whether any rule rejects the document at this cutoff."""
+    return reduce(lambda a, b: a | b, [F.coalesce(F.expr(measure) > cutoff, F.lit(False)) for measure in RULES.values()])
+
+
 def certified_cutoffs(good: DataFrame, stratum: str, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """One row per stratum with a certified cutoff: the strictest one of each rule, or null.
+    """One row per stratum of the good documents with ``cutoff``, the strictest certified one, or null.
 
-    A cutoff is certified if so few good documents lie over it that, were the
-    true share above ``risk``, this would happen with a probability of at most
-    ``error`` divided by the number of tests.
+    A cutoff is certified if it and each looser one reject so few good documents
+    that, were the true share above ``risk``, this would happen with a probability
+    of at most ``error`` divided by the number of strata.
     """
-    counts = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.count_if(F.expr(measure) > cutoff).alias("k"))
-        for rule, measure in RULES.items() for cutoff in CUTOFFS
-    ]
-    counted = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), F.array(*counts).alias("counts"))
-    tests = max(1, good.select(stratum).distinct().count()) * len(counts)
-    tested = counted.select(stratum, "n", F.explode("counts").alias("c")).select(stratum, "n", "c.*")
-    passed = tested.where(binomial_tail(F.col("k"), F.col("n"), risk) <= error / tests)
-    return passed.groupBy(stratum).agg(*[
-        F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"max_{rule}") for rule in RULES
-    ])
+    rejected = [F.struct(F.lit(i).alias("place"), F.lit(cutoff).alias("cutoff"), F.count_if(_over(F.lit(cutoff))).alias("k")) for i, cutoff in enumerate(CUTOFFS)]
+    counted = good.groupBy(stratum).agg(F.count(F.lit(1)).alias("n"), F.array(*rejected).alias("tests"))
+    strata = max(1, good.select(stratum).distinct().count())
+    tested = counted.select(stratum, "n", F.inline("tests"))
+    tested = tested.withColumn("passed", binomial_tail(F.col("k"), F.col("n"), risk) <= error / strata)
+    failure = tested.groupBy(stratum).agg(F.min(F.when(~F.col("passed"), F.col("place"))).alias("failure"))
+    before = F.coalesce(F.col("failure"), F.lit(len(CUTOFFS))) - 1
+    return failure.select(stratum, F.when(before >= 0, F.get(F.array(*map(F.lit, CUTOFFS)), before)).alias("cutoff"))
 
 
 def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK, error: float = ERROR) -> DataFrame:
@@ -158,6 +162,5 @@ def judge(documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk:
     good_ids = labels.where("quality = 1").select("doc_id").distinct()
     good = measured.where(~F.col("base_failed")).join(good_ids, "doc_id", "left_semi")
     judged = measured.join(certified_cutoffs(good, "stratum", risk, error), "stratum", "left")
-    over = [F.coalesce(F.expr(measure) > F.col(f"max_{rule}"), F.lit(False)) for rule, measure in RULES.items()]
-    rejected = F.when(F.col("base_failed"), F.lit(True)).otherwise(reduce(lambda a, b: a | b, over))
+    rejected = F.when(F.col("base_failed"), F.lit(True)).otherwise(_over(F.col("cutoff")))
     return judged.withColumn("kept", ~rejected)
