@@ -13,6 +13,7 @@ import datetime
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,26 +46,28 @@ def _changes(key: tuple[str], counts: Iterator[pd.DataFrame], state) -> Iterator
     weeks = dict(zip(*state.get)) if state.exists else {}
     before = find_spikes(weeks)
     for part in counts:
-        for week, n in part.groupby("week")["n"].sum().items():
-            weeks[int(week)] = weeks.get(int(week), 0) + int(n)
+        for week, n in zip(part["week"].tolist(), part["n"].tolist()):
+            weeks[week] = weeks.get(week, 0) + n
     state.update((list(weeks), list(weeks.values())))
     after = find_spikes(weeks)
     rows = [(key[0], _monday(week), *found, True) for week, found in after.items() if before.get(week) != found]
     rows += [(key[0], _monday(week), weeks[week], found[1], False) for week, found in before.items() if week not in after]
-    yield pd.DataFrame(rows, columns=["movie_id", "week_start", "n_ratings", "usual", "is_spike"])
+    if rows:
+        yield pd.DataFrame(rows, columns=["movie_id", "week_start", "n_ratings", "usual", "is_spike"])
 
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Numbers per movie and week of a part of the lines, so that a very popular movie is few rows."""
     for batch in batches:
-        yield batch.groupby(["movie_id", "week"], as_index=False).size().rename(columns={"size": "n"})
+        counts = pa.Table.from_batches([batch]).group_by(["movie_id", "week"]).aggregate([([], "count_all")])
+        yield from counts.rename_columns(["movie_id", "week", "n"]).to_batches()
 
 
 def spike_changes(lines: DataFrame) -> DataFrame:
     """The stream of new, corrected and withdrawn spikes for a stream of rating lines."""
     week = F.floor((F.floor(F.col("ts") / raters.DAY) + 3) / 7).cast("int").alias("week")
     weeks = raters.dated_ratings(ingest.ingest_ratings(lines)).select("movie_id", week)
-    counts = weeks.mapInPandas(_counted, "movie_id string, week int, n long")
+    counts = weeks.mapInArrow(_counted, "movie_id string, week int, n long")
     return counts.groupBy("movie_id").applyInPandasWithState(
         _changes, CHANGE_SCHEMA, "weeks array<int>, numbers array<long>", "update", "NoTimeout")
 
