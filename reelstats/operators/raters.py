@@ -65,25 +65,28 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
-def _earlier(rated: DataFrame, key: str, prefix: str) -> DataFrame:
-    """For each value of ``key`` and moment: number and mean of its ratings before that moment.
+def _with_earlier(rows: DataFrame, rated: DataFrame, key: str, prefix: str) -> DataFrame:
+    """``rows`` with the number and mean of the ratings in ``rated`` that their ``key`` has before their moment.
 
-    Running sums are taken over the moments of a day and over days, so that a
-    key with very many ratings is not one sequence.
+    ``rows`` has one row per rating. Running sums are taken over the ratings of a
+    day and over days, so that a key with very many ratings is not one sequence.
+    The rows are dealt out once, by key and day.
     """
-    moments = rated.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    moments = moments.withColumn("day", F.expr(f"ts div {DAY}"))
-
-    def running(within: list[str], order: str, suffix: str) -> list[Column]:
-        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_{suffix}") for c in ("n", "total")]
-
-    days = moments.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    days = days.select(key, "day", *running([key], "day", "days"))
-    inside = moments.select(key, "day", "ts", *running([key, "day"], "ts", "today"))
-    n, total = F.col("n_days") + F.col("n_today"), F.col("total_days") + F.col("total_today")
-    return inside.join(days, [key, "day"]).select(
-        key, "ts", n.cast("bigint").alias(f"{prefix}_n"), F.when(n > 0, total / n).alias(f"{prefix}_avg"))
+    day = F.expr(f"ts div {DAY}").alias("day")
+    counted = [F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")]
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rated.select(key, "rating", day).groupBy(key, "day").agg(*counted)
+    days = days.select(key, "day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_days") for c in ("n", "total")])
+
+    before = Window.partitionBy(key, "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.select("*", day).select(
+        "*", F.count(F.lit(1)).over(before).alias("n_today"), F.coalesce(F.sum("rating").over(before), F.lit(0)).alias("total_today"))
+    # Ratings are positive, so the first row of a moment has the least sums: those before it.
+    moment = Window.partitionBy(key, "day", "ts")
+    found = inside.select("*", F.min("n_today").over(moment).alias("n_before"), F.min("total_today").over(moment).alias("total_before"))
+    n, total = F.col("n_days") + F.col("n_before"), F.col("total_days") + F.col("total_before")
+    return found.join(days, [key, "day"]).select(
+        *rows.columns, n.cast("bigint").alias(f"{prefix}_n"), F.when(n > 0, total / n).alias(f"{prefix}_avg"))
 
 
 def rating_history_features(ratings: DataFrame) -> DataFrame:
@@ -92,5 +95,5 @@ def rating_history_features(ratings: DataFrame) -> DataFrame:
     Only ratings with a smaller timestamp count as known, wherever their lines stand.
     """
     rated = ratings.where(F.col("ts").isNotNull() & F.col("rating").between(0.5, 5.0))
-    found = rated.join(_earlier(rated, "user_id", "user"), ["user_id", "ts"]).join(_earlier(rated, "movie_id", "movie"), ["movie_id", "ts"])
+    found = _with_earlier(_with_earlier(rated, rated, "user_id", "user"), rated, "movie_id", "movie")
     return found.select("file", "line_no", "user_id", "movie_id", "rating", "ts", "user_n", "user_avg", "movie_n", "movie_avg")

@@ -103,3 +103,9 @@ def test_quartiles_from_the_summaries_of_single_files(spark, scratch):
     found = {r.movie_id: tuple(r)[1:] for r in summaries.read_rating_quartiles(spark, f"{scratch}/summaries").collect()}
     assert found["8"] == (1, 3.0, 3.0, 3.0, None, None, None) and found["7"][0] == 3000
     assert all(abs(v - 3000 * p) <= 30 for v, p in zip(found["7"][4:], (0.25, 0.5, 0.75)))
+
+
+def test_history_deals_out_the_ratings_once_for_each_key(spark):
+    plan = raters.rating_history_features(_ratings(spark, VISITS))._jdf.queryExecution().executedPlan().toString()
+    # By user and day, then by movie and day; the sums of days take the others.
+    assert plan.count("Exchange hashpartitioning(") <= 8
