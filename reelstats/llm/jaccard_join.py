@@ -17,12 +17,18 @@ The number of groups follows the size of the sets, so that a group holds few
 tokens of a set. A set is indexed for its own size class and, where a similar
 set can fall into the next one, for that too.
 
-Each class is first compared with one other, the smallest under a key, which
-joins large groups of near copies without comparing all pairs. Then the
-classes under a key that are still in different components are compared. Pairs
-whose parity sketches differ in more bits than similar sets could are dropped;
-every other one is verified on its full sets, made anew from the texts, which
-take less room than the sets.
+Each key has a centre, the class under it whose keys are shared with the most
+classes. A class is first compared with one centre, which joins large groups of
+near copies without comparing all pairs. What is still in different components
+is searched further. Under a key of many classes, those that have most of the
+centre's tokens are told apart by their differences from it: of two similar sets,
+either both are similar to the centre, or their differences from it share tokens
+(see ``difference_keys``). So the pairs don't grow with the square of a group of
+near copies. The other classes are compared with all under their key.
+
+Pairs whose parity sketches differ in more bits than similar sets could are
+dropped; every other one is verified on its full sets, made anew from the texts,
+which take less room than the sets.
 """
 
 from __future__ import annotations
@@ -40,9 +46,11 @@ from reelstats.session import work_path
 
 RUN_WORDS = 5
 PERCENT = 75
-# Tokens treated as frequent: at most so many (1 MB), in at least this share of a batch of documents.
+# Tokens treated as frequent: at most so many (1 MB), each counted where so many documents of a batch have it.
 MOST_FREQUENT = 131_072
-FREQUENT_SHARE = 0.001
+FREQUENT_IN_BATCH = 3
+# Classes under a key that are compared pair by pair; larger groups are searched by their differences.
+FEW_CLASSES = 16
 
 
 def token_sets(column: pa.Array, run_words: int = RUN_WORDS) -> Iterator[np.ndarray]:
@@ -83,7 +91,7 @@ def frequent_tokens(documents: DataFrame, run_words: int = RUN_WORDS, most: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *token_sets(batch.column(0), run_words)]), return_counts=True)
-            often = counts >= max(5, FREQUENT_SHARE * batch.num_rows)
+            often = counts >= FREQUENT_IN_BATCH
             yield pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(counts[often])], names=["token", "n"])
 
     found = documents.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -131,6 +139,23 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray, perce
     return np.unique(np.concatenate([_keys_for(c, needed, tokens[~is_frequent], often) for c in sorted(classes)]))
 
 
+def difference_keys(tokens: np.ndarray, centre: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int, int]:
+    """Tokens that only one of a set and its centre has, in a fixed order, and how many of them to index.
+
+    The first number is 0 if the set is similar to the centre. If it isn't, its
+    first so many tokens include one of the tokens that the second number counts
+    in the differences of any similar set. This holds since two sets differ in
+    the tokens by which their differences from the centre do: to be similar, the
+    differences must share more tokens than the rest of either one has places for.
+    """
+    added, missing = np.setdiff1d(tokens, centre, True), np.setdiff1d(centre, tokens, True)
+    found = np.concatenate([added[np.argsort(mix(added))], missing[np.argsort(mix(missing))]])
+    inner = len(found) - (percent * len(added) + 100 * len(missing)) // (100 + percent)
+    excess = (100 + percent) * len(found) - (100 - percent) * (len(tokens) + len(centre))
+    outer = len(found) + 1 + (-excess // 200) if excess > 0 else 0
+    return found, outer, inner
+
+
 def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -187,7 +212,13 @@ def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: in
 
     keys = documents.select("text").mapInArrow(index, "key long, class long, n long")
     shared = keys.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first <> last")
-    indexed = saved(keys.join(shared.select("key", "first"), "key").distinct(), "shared-keys")
+    indexed = saved(keys.join(shared.select("key"), "key").distinct(), "shared-keys")
+    sizes = indexed.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    weights = indexed.join(sizes, "key").groupBy("class").agg(F.sum("size").alias("weight"))
+    centres = indexed.join(weights, "class").groupBy("key").agg(
+        F.max_by(F.struct("class", "n"), F.struct("weight", "class")).alias("centre"), F.count(F.lit(1)).alias("size"))
+    indexed = saved(indexed.join(centres, "key").select(
+        "key", "class", "n", "size", F.col("centre.class").alias("centre"), F.col("centre.n").alias("m")), "centred-keys")
 
     # The texts of classes that share a key with another one.
     wanted = classes.join(indexed.select("class").distinct(), "class", "left_semi").select("row", "class")
@@ -226,21 +257,64 @@ def link_documents(documents: DataFrame, run_words: int = RUN_WORDS, percent: in
         left, right = texts.toDF("a", "x"), texts.toDF("b", "y")
         return near.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
 
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            b = batch.column(1).to_numpy()
+            new = np.concatenate([[True], b[1:] != b[:-1]])[: len(b)]
+            centres = token_sets(batch.column(4).filter(pa.array(new)), run_words)
+            keys, counts, sizes, outer, inner, similar = [], [], [], [], [], []
+            for i, (is_new, tokens) in enumerate(zip(new, token_sets(batch.column(3), run_words))):
+                centre = next(centres) if is_new else centre
+                found, n_outer, n_inner = difference_keys(tokens, centre, percent)
+                if len(tokens) + len(centre) - len(found) < len(centre):
+                    n_outer = n_inner = 0
+                    similar.append(False)
+                else:
+                    similar.append(n_outer == 0)
+                # The last row, without a key, is for the set as a whole.
+                n_keys = max(n_outer, n_inner)
+                keys.append(np.append(mix(found[:n_keys] + b[i: i + 1].view(np.uint64) * np.uint64(3)), np.uint64(0)))
+                outer.append(np.arange(n_keys + 1) < n_outer)
+                inner.append(np.arange(n_keys + 1) < n_inner)
+                counts.append(n_keys + 1)
+                sizes.append(len(tokens))
+            if counts:
+                row = np.repeat(np.arange(len(b)), counts)
+                made = [np.array(sizes)[row], np.concatenate(keys).view(np.int64), np.concatenate(outer), np.concatenate(inner), np.array(similar)[row]]
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(pa.array(row)) for c in batch.columns[:3]), *map(pa.array, made)],
+                    names=["a", "b", "root", "n", "key", "outer", "inner", "similar"])
+
     fits = f"100 * least(n, m) >= {percent} * greatest(n, m)"
-    sizes = classes.select(F.col("class").alias("first"), F.col("n").alias("m"))
-    # Each class meets the first class that it shares the most keys with.
-    met = indexed.where("class <> first").groupBy("class", "first").agg(F.count(F.lit(1)).alias("keys"), F.first("n").alias("n"))
-    closest = met.join(sizes, "first").where(fits).groupBy("class").agg(F.max_by("first", "keys").alias("first"))
-    links = saved(verified(closest.select(F.col("class").alias("a"), F.col("first").alias("b"))), "links")
+    # Each class meets the centre that it shares the most keys with.
+    met = indexed.where("class <> centre").where(fits).groupBy("class", "centre").agg(F.count(F.lit(1)).alias("keys"))
+    closest = met.groupBy("class").agg(F.max_by("centre", F.struct("keys", "centre")).alias("centre"))
+    links = saved(verified(closest.select(F.col("class").alias("a"), F.col("centre").alias("b"))), "links")
     roots = connected_components(links)
 
-    # Pairs under a key that are in different components.
-    rooted = indexed.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    # Classes under a key that are in different components.
+    rooted = indexed.drop("m").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     open_keys = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     rooted = saved(rooted.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
-    other = rooted.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    across = rooted.join(other, "key").where("class < b and root <> other_root").where(fits)
-    more = verified(across.select(F.col("class").alias("a"), "b").distinct())
+    many = rooted.where(F.col("size") > FEW_CLASSES).where("class <> centre")
+    many = many.select(F.col("class").alias("a"), F.col("centre").alias("b"), "root").distinct()
+    many = many.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "root", "x", "y")
+    apart = saved(many.mapInArrow(
+        differences, "a long, b long, root long, n long, key long, outer boolean, inner boolean, similar boolean"), "differences")
+    outer, inner = apart.where("outer").select("key", "a", "n", "root"), apart.where("inner").select("key", "a", "n", "root")
+    beyond = outer.join(inner.toDF("key", "b", "m", "other_root"), "key").where("root <> other_root").where(fits)
+
+    # Sets that have little of the centre, or meet few others, are compared with all under their key.
+    whole = apart.where("key = 0 and not outer and not inner")
+    near = apart.where("inner or outer or similar").select(F.col("a").alias("class"), F.col("b").alias("centre")).distinct().withColumn("near", F.lit(True))
+    told = rooted.join(near, ["class", "centre"], "left").withColumn("near", F.col("near").isNotNull() | F.expr(f"size > {FEW_CLASSES} and class = centre"))
+    other = told.select("key", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("other_root"), F.col("near").alias("other_near"))
+    across = told.where("not near").join(other, "key").where("root <> other_root and (other_near or class < b)").where(fits)
+    across = across.select(F.col("class").alias("a"), "b").unionByName(beyond.select("a", "b"))
+    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+    pairs = saved(across.distinct(), "pairs")
+    more = verified(pairs).unionByName(whole.where("similar").select("a", "b"))
     roots = connected_components(links.unionByName(more))
 
     joined = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))

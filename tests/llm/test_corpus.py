@@ -211,3 +211,40 @@ def test_few_edits_are_never_fewer_than_the_edit_distance(spark):
     assert all(line_dedup.edits_at_most(x, y) >= d for (x, y), d in zip(rows, distances))
     pairs = pa.RecordBatch.from_pylist([{"a": i, "b": i, "x": x, "y": y, "most": d} for i, ((x, y), d) in enumerate(zip(rows, distances))])
     assert sum(part.num_rows for part in line_dedup._sifted([pairs])) == len(rows)
+
+
+def test_many_near_copies_are_linked_with_few_comparisons(spark, monkeypatch):
+    # A made-up text and copies with 1 to 7 other words each: many of the pairs aren't similar.
+    random = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        changed = set(random.choice(150, random.integers(1, 8), replace=False).tolist()) if i else ()
+        rows.append((i, " ".join(f"x{i}y{k}" if k in changed else word for k, word in enumerate(words))))
+    sets = [{tuple(text.split()[k: k + 5]) for k in range(146)} for _, text in rows]
+    group = list(range(len(rows)))
+    for a, b in combinations(range(len(rows)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    paths, work_path = {}, jaccard_join.work_path
+    monkeypatch.setattr(jaccard_join, "work_path", lambda spark, name: paths.setdefault(name, work_path(spark, name)) if name == "pairs" else work_path(spark, name))
+    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
+    assert 1 < len(set(group)) < 200
+    assert spark.read.parquet(paths["pairs"]).count() < 5 * len(rows)
+
+
+def test_differences_from_a_centre_find_all_similar_sets():
+    random = np.random.default_rng(6)
+    centre = np.unique(random.integers(0, 2**63, 60, dtype=np.uint64))
+    pool = random.integers(0, 2**63, 12, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([random.choice(centre, random.integers(40, 60), replace=False), random.choice(pool, random.integers(0, 12), replace=False)])) for _ in range(150)]
+    indexed = [jaccard_join.difference_keys(tokens, centre) for tokens in sets]
+    tried = 0
+    for (x, (a, outer, inner)), (y, (b, other_outer, other_inner)) in combinations(zip(sets, indexed), 2):
+        common = len(np.intersect1d(x, y))
+        if 100 * common >= 75 * (len(x) + len(y) - common) and (outer or other_outer):
+            tried += 1
+            assert set(a[:outer].tolist()) & set(b[:other_inner].tolist()) or set(a[:inner].tolist()) & set(b[:other_outer].tolist())
+    assert tried > 100
