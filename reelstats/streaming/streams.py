@@ -20,7 +20,6 @@ batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -200,8 +199,8 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
         # offered twice (even under another path) is ingested once, and one whose
         # lines arrive in several parts is ingested completely.
         seen = store.read_batches(spark, ledger_path, ledger.LEDGER_SCHEMA, before=batch_id)
-        # Kept for the three writes below, which would else repeat the search.
-        lines = ledger.new_lines(batch.dropDuplicates(["file", "line_no"]), seen).persist(StorageLevel.MEMORY_AND_DISK)
+        compared = ledger.compare(batch, seen)
+        lines = ledger.new_lines(batch, compared, once=True)
         classified = ingest.classify_rating_lines(lines)
         kept = ingest.rows_where(classified, F.col("reason").isNull(), ingest.RATING_COLUMNS)
         rejects = ingest.rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "value", "reason"])
@@ -209,8 +208,8 @@ def _ingest_writer(spark: SparkSession, table_path: str, quarantine_path: str, l
         store.write_batch(spark, rejects, quarantine_path, batch_id)
         # The ledger is written last: a batch counts as ingested only once
         # its rows and rejects are in place.
-        store.write_batch(spark, ledger.taken_lines(lines), ledger_path, batch_id)
-        lines.unpersist()
+        store.write_batch(spark, ledger.taken_lines(compared), ledger_path, batch_id)
+        compared.unpersist()
 
     return write
 

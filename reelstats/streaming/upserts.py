@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators import ingest
-from reelstats.session import ensure_checkpoint_dir
 from reelstats.streaming import ledger, store
 
 TOTALS_SCHEMA = "movie_id string, n_ratings bigint, sum_rating double"
@@ -30,12 +29,12 @@ def merge_movie_totals(spark: SparkSession, table_path: str, batch_lines: DataFr
     when the batch held no new line.
     """
     applied = store.read_part(spark, table_path, "applied", ledger.LEDGER_SCHEMA)
-    lines = ledger.new_lines(batch_lines, applied)
-    ensure_checkpoint_dir(spark)
-    taken = ledger.taken_lines(lines).checkpoint(eager=True)
+    compared = ledger.compare(batch_lines, applied)
+    taken = ledger.taken_lines(compared)
     if taken.isEmpty():
+        compared.unpersist()
         return None
-    ratings = ingest.ingest_ratings(lines)
+    ratings = ingest.ingest_ratings(ledger.new_lines(batch_lines, compared))
     delta = ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_new"), F.sum("rating").alias("sum_new")
     )
@@ -45,7 +44,9 @@ def merge_movie_totals(spark: SparkSession, table_path: str, batch_lines: DataFr
         (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("n_new", F.lit(0))).cast("bigint").alias("n_ratings"),
         (F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("sum_new", F.lit(0.0))).alias("sum_rating"),
     )
-    return store.commit(spark, table_path, {"totals": merged, "applied": applied.unionByName(taken)})
+    version = store.commit(spark, table_path, {"totals": merged, "applied": applied.unionByName(taken)})
+    compared.unpersist()
+    return version
 
 
 def read_movie_totals(spark: SparkSession, table_path: str) -> DataFrame:

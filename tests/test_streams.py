@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from reelstats.operators import ingest
-from reelstats.streaming import streams, upserts
+from reelstats.streaming import ledger, streams, upserts
 from tests.conftest import lines_of
 
 # Made-up rating files for the test, one with a bad line and one in the header form.
@@ -126,3 +126,27 @@ def test_ingest_takes_all_lines_of_a_file_landed_in_parts(spark, scratch, per_ba
     got = sorted(tuple(r) for r in streams.read_rating_table(spark, table).collect())
     assert got == sorted(tuple(r) for r in ingest.ingest_ratings(lines).collect())
     assert [r.line_no for r in streams.read_quarantine(spark, quarantine).collect()] == [3]
+
+
+def test_new_lines_are_found_without_a_shuffle_of_the_batch(spark):
+    def lines(*numbers):
+        return spark.createDataFrame([("a.txt", n, f"line {n}") for n in numbers], "file string, line_no bigint, value string")
+
+    def found(batch, known, once):
+        compared = ledger.compare(batch, known)
+        new = ledger.new_lines(batch, compared, once)
+        taken = [(r.chunk, r.lines) for r in ledger.taken_lines(compared).collect()]
+        compared.unpersist()
+        return new, sorted(taken)
+
+    nothing = spark.createDataFrame([], ledger.LEDGER_SCHEMA)
+    new, taken = found(lines(1, 2, 64), nothing, once=True)
+    assert "Exchange" not in new._jdf.queryExecution().executedPlan().toString()
+    assert new.count() == 3 and taken == [(0, 6), (1, 1)]
+
+    known = spark.createDataFrame([("a.txt", 0, 6), ("b.txt", 1, 1)], ledger.LEDGER_SCHEMA)
+    batch = lines(2, 3, 3, 64, 130, 130)
+    for once, want in ((True, [3, 64, 130]), (False, [3, 3, 64, 130, 130])):
+        new, taken = found(batch, known, once)
+        assert sorted(r.line_no for r in new.collect()) == want
+        assert taken == [(0, 8), (1, 1), (2, 4)]
