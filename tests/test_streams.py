@@ -69,6 +69,15 @@ def test_movie_totals_merge_is_idempotent(spark, scratch):
     assert got == {"10": (3, 3.0), "11": (1, 5.0), "12": (2, 4.5)}
 
 
+def test_movie_totals_merge_adds_only_the_new_lines_of_a_batch(spark, scratch):
+    a, b = _files(spark)
+    table = os.path.join(scratch, "totals")
+    assert upserts.merge_movie_totals(spark, table, a.where("line_no < 3")) == 0
+    assert upserts.merge_movie_totals(spark, table, a.unionByName(b)) == 1
+    got = {r["movie_id"]: (r["n_ratings"], r["avg_rating"]) for r in upserts.read_movie_totals(spark, table).collect()}
+    assert got == {"10": (3, 3.0), "11": (1, 5.0), "12": (2, 4.5)}
+
+
 def test_catalogue_upsert_later_line_wins_in_any_order(spark, scratch):
     old = lines_of(spark, "5, Old, Drama\n6, Six, Horror", file="movies_0000.txt")
     new = lines_of(spark, "5, New, Comedy", file="movies_0001.txt")
